@@ -274,3 +274,79 @@ def generate_large_events(spark: SparkSession, data_dir: str, preset: str = "lar
     cfg = preset_config(tables.read(spark, data_dir, "run_presets"), preset, seed)
     users = users_from_table(tables.read(spark, data_dir, "app_users"), "user_id", partitions)
     return generate_events(users, cfg)
+
+
+def flat_event_sql(keys: list[str], base_time, n_pages, id_width, seed: int = 42) -> list[str]:
+    """DuckDB expressions (``expr AS column``) of every generated flat column.
+
+    ``keys`` are the draw keys; the settings are SQL expressions or numbers.
+    """
+    def m(salt):
+        return Q.digest(seed, salt, keys)
+
+    tag = Q.draw(Q.digest(seed, "tags", keys + ["i"]))
+    return [
+        f"concat('user', CAST(user_id AS VARCHAR)) AS user_name",
+        f"{Q.hex_id(Q.digest(seed, 'session_id', keys[:-1]), 'session-', id_width)} AS session_id",
+        f"{Q.hex_id(m('event_id'), 'event-', id_width)} AS event_id",
+        f"{Q.hex_id(m('project_id'), 'proj-', 6)} AS project_id",
+        f"{Q.numbered(m('project_name'), 'Project_', 1, 100)} AS project_name",
+        f"{Q.version(seed, 'app_version', keys, D.APP_VERSION_RANGES)} AS app_version",
+        f"{Q.version(seed, 'api_version', keys, D.API_VERSION_RANGES)} AS api_version",
+        f"{base_time} - {Q.uniform_int(m('app_installed_time'), 10000, 50000)} AS app_installed_time",
+        f"{Q.mac(m('mac_address'))} AS mac_address",
+        f"{Q.numbered(m('device_model'), 'Device_', 100, 999)} AS device_model",
+        f"{base_time} - {Q.uniform_int(m('last_update_time'), 1000, 5000)} AS last_update_time",
+        f"{Q.pick(m('manufacturer'), D.MANUFACTURERS)} AS manufacturer",
+        f"{Q.pick(m('system_name'), D.SYSTEM_NAMES)} AS system_name",
+        f"{Q.version(seed, 'system_version', keys, D.SYSTEM_VERSION_RANGES)} AS system_version",
+        f"{Q.numbered(m('previous_screen'), 'Page_', 1, n_pages)} AS previous_screen",
+        f"{Q.numbered(m('current_screen'), 'Page_', 1, n_pages)} AS current_screen",
+        f"{Q.hex_id(m('nav_ref'), 'nav-', 6)} AS nav_ref",
+        f"{Q.pick(m('nav_type'), D.NAV_TYPES)} AS nav_type",
+        f"{Q.pick(m('event_type'), D.EVENT_TYPES)} AS event_type",
+        f"{Q.hex_id(m('test_id'), 'test-', 6)} AS test_id",
+        "'userInteraction' AS gh_type",
+        f"{Q.pick(m('gh_sub_type'), D.GH_SUB_TYPES)} AS gh_sub_type",
+        f"{base_time} + 10 * nav_id AS start_time",
+        f"{base_time} + 10 * nav_id + 5 AS stop_time",
+        f"{Q.pick(m('content_type'), D.CONTENT_TYPES)} AS content_type",
+        f"{Q.pick(m('category'), D.CATEGORIES)} AS category",
+        f"{Q.numbered(m('title'), 'Title_', 1, 100)} AS title",
+        "concat('Description for event ', CAST(nav_id + 1 AS VARCHAR)) AS description",
+        f"list_transform(generate_series(1, {Q.uniform_int(m('n_tags'), 1, 3)}), "
+        f"lambda i: concat('tag', CAST(1 + {tag} % 5 AS VARCHAR))) AS tags",
+        f"{Q.hex_id(m('url'), 'https://example.com/resource/', 6)} AS url",
+        f"{Q.pick(m('format'), D.FORMATS)} AS format",
+        f"{Q.pick(m('language'), D.LANGUAGES)} AS language",
+        f"{Q.uniform_int(m('size'), 500, 5000)} AS size",
+        f"{Q.rounded_real(m('rating'), 1, 5, 1)} AS rating",
+        f"{Q.rounded_real(m('latitude'), -90, 90, 6)} AS latitude",
+        f"{Q.rounded_real(m('longitude'), -180, 180, 6)} AS longitude",
+    ]
+
+
+def envelope_sql() -> str:
+    """A DuckDB struct literal of the envelope built from the flat columns."""
+    from clickforge.operators.envelope import EVENT_SCHEMA, LEAF_TO_FLAT
+    from pyspark.sql import types as T
+
+    leaf = dict(LEAF_TO_FLAT)
+
+    def build(schema, prefix):
+        parts = []
+        for f in schema.fields:
+            path = prefix + f.name
+            if isinstance(f.dataType, T.StructType):
+                parts.append(f"'{f.name}': {build(f.dataType, path + '.')}")
+            else:
+                parts.append(f"'{f.name}': {leaf[path]}")
+        return "{" + ", ".join(parts) + "}"
+
+    return build(EVENT_SCHEMA, "")
+
+
+ENCODE_EVENTS_SQL = f"""
+SELECT run_id, user_id, session_no, nav_id, event_id AS eventId, to_json({envelope_sql()}) AS body
+FROM nav_events
+"""
