@@ -21,9 +21,9 @@ from clickforge.sources.tables import KEYS, distinct_by
 ROW_COLUMNS = ["outbox_id", "run_id", *KEYS]
 
 
-def _outbox(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+def _outbox(spark: SparkSession, data_dir: str, columns=None, spread: bool = False) -> DataFrame:
     """One row per outbox_id (stored copies count once)."""
-    return distinct_by(tables.read(spark, data_dir, "outbox"), "outbox_id", columns)
+    return distinct_by(tables.read(spark, data_dir, "outbox"), "outbox_id", columns, spread)
 
 
 # -------------------------------------------------------------- parsing
@@ -53,50 +53,61 @@ def _type_at(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
-def _kind_ok(t: Column, kind: str) -> Column:
-    """A present leaf (or inner object) has its JSON type; null or absent is fine."""
-    absent = t.isNull() | (t == "VOID")
-    if kind == "string":
-        ok = t == "STRING"
-    elif kind == "integer":
-        ok = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
-    elif kind == "number":
-        ok = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-    elif kind == "strings":
-        ok = t.isin("ARRAY<STRING>", "ARRAY<VOID>")
-    else:
-        ok = t.startswith("OBJECT")
-    return absent | ok
+ALL_PATHS = SECTION_PATHS + [p for p, _ in INNER_CHECKS]
+_KINDS = ["section_string" if p == "$.user" else "section" for p in SECTION_PATHS] + [k for _, k in INNER_CHECKS]
 
-
-def body_reason(body: Column) -> Column:
-    """Why a body cannot be read as an event, or null when it can.
+# Kinds of path: a section (must be an object), the user section (must be
+# a string), then each leaf's or inner object's expected JSON type.
+def with_body_reason(df: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``reason``: why a body cannot be read as an event, or null when it can.
 
     The first that applies of: ``null_body``, ``not_json`` (not parseable,
     cut-off text included), ``not_object``, ``missing_section`` (a section
     absent or not an object, ``user`` not a string), ``wrong_type`` (a
-    present leaf of the wrong JSON type). Unknown extra fields are fine.
+    present leaf or inner object of the wrong JSON type). Unknown extra
+    fields are fine.
+
+    Each body is parsed once into a VARIANT; the JSON type of every path
+    goes into one array, and one higher-order function scores it, so no
+    type is computed twice and the generated code stays small.
     """
-    v = F.try_parse_json(body)
-    top = F.schema_of_variant(v)
-    sections_ok = F.lit(True)
-    for path in SECTION_PATHS:
-        t = _type_at(v, path)
-        want = (t == "STRING") if path == "$.user" else t.startswith("OBJECT")
-        sections_ok = sections_ok & F.coalesce(want, F.lit(False))
-    leaves_ok = F.lit(True)
-    for path, kind in INNER_CHECKS:
-        leaves_ok = leaves_ok & _kind_ok(_type_at(v, path), kind)
-    return (F.when(body.isNull(), F.lit("null_body"))
-            .when(v.isNull(), F.lit("not_json"))
-            .when(~top.startswith("OBJECT"), F.lit("not_object"))
-            .when(~sections_ok, F.lit("missing_section"))
-            .when(~leaves_ok, F.lit("wrong_type")))
+    parsed = df.withColumn("_v", F.try_parse_json(F.col(body)))
+    types = F.array(*[_type_at(F.col("_v"), p) for p in ALL_PATHS])
+    kinds = F.array(*[F.lit(k) for k in _KINDS])
+    pairs = F.arrays_zip(types.alias("t"), kinds.alias("k"))
+    worst = F.array_max(F.transform(pairs, _score))
+    reason = (F.when(F.col(body).isNull(), F.lit("null_body"))
+              .when(F.col("_v").isNull(), F.lit("not_json"))
+              .when(~F.schema_of_variant("_v").startswith("OBJECT"), F.lit("not_object"))
+              .when(worst == 2, F.lit("missing_section"))
+              .when(worst == 1, F.lit("wrong_type")))
+    return parsed.withColumn("reason", reason).drop("_v")
+
+
+def _score(x: Column) -> Column:
+    """2: a section is missing or not an object (user: not a string); 1: a
+    present leaf or inner object has the wrong JSON type; 0: fine. A JSON
+    null or an absent leaf is fine."""
+    t, k = x["t"], x["k"]
+    like_obj = F.coalesce(t.startswith("OBJECT"), F.lit(False))
+    score = (F.when(k == "section", F.when(like_obj, 0).otherwise(2))
+             .when(k == "section_string", F.when(F.coalesce(t == "STRING", F.lit(False)), 0).otherwise(2))
+             .when(t.isNull() | (t == "VOID"), 0))
+    accepted = {
+        "string": t == "STRING",
+        "integer": t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
+        "number": t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL"),
+        "strings": t.isin("ARRAY<STRING>", "ARRAY<VOID>"),
+        "object": t.startswith("OBJECT"),
+    }
+    for kind, ok in accepted.items():
+        score = score.when(k == kind, F.when(ok, 0).otherwise(1))
+    return score
 
 
 def classified_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct outbox rows with the reason their body is unreadable (null if readable)."""
-    return _outbox(spark, data_dir).withColumn("reason", body_reason(F.col("body")))
+    return with_body_reason(_outbox(spark, data_dir, spread=True))
 
 
 def outbox_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

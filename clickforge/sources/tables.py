@@ -35,10 +35,21 @@ def distinct_events(nav: DataFrame, columns: list[str] | None = None) -> DataFra
     return nav.select(*cols).dropDuplicates(RUN_KEYS)
 
 
-def distinct_by(df: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:
-    """One row per ``key`` (outbox_id, receipt_id): stored copies count once."""
+def distinct_by(df: DataFrame, key: str, columns: list[str] | None = None,
+                spread: bool = False) -> DataFrame:
+    """One row per ``key`` (outbox_id, receipt_id): stored copies count once.
+
+    With ``spread`` the rows are hash-partitioned by ``key`` into the
+    configured number of shuffle partitions first; the deduplication reuses
+    that layout, and adaptive execution keeps every partition, so heavy
+    per-row work that follows (parsing bodies) runs on all cores even when
+    the table is small in bytes.
+    """
     cols = [key] + [c for c in (columns or df.columns) if c != key]
-    return df.select(*cols).dropDuplicates([key])
+    out = df.select(*cols)
+    if spread:
+        out = out.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    return out.dropDuplicates([key])
 
 
 def runs_with_presets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def test_reasons_on_made_up_bodies(spark):
     ]
     # made-up outbox bodies for the test: valid, cut off, not JSON, mistyped
     df = spark.createDataFrame([(i, b) for i, (b, _) in enumerate(rows)], "i int, body string")
-    got = dict(df.select("i", F.coalesce(O.body_reason(F.col("body")), F.lit("ok"))).collect())
+    got = dict(O.with_body_reason(df).select("i", F.coalesce("reason", F.lit("ok"))).collect())
     want = {i: (r if b is not None else "null_body") for i, (b, r) in enumerate(rows)}
     assert got == want
 
