@@ -73,7 +73,9 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("n_events"),
         F.min("start_time").alias("first_start"),
         F.max("stop_time").alias("last_stop"),
-        F.countDistinct("current_screen").alias("n_screens"),
+        # screens come from a small domain, so a set per session stays small and
+        # merges map-side, sparing the extra shuffle of a distinct count
+        F.size(F.collect_set("current_screen")).cast("bigint").alias("n_screens"),
         *[F.sum((F.col("event_type") == t).cast("long")).alias(f"n_{t}") for t in ("click", "view", "scroll")],
     )
     return out.select("run_id", "user_id", "session_no", "session_id", "n_events", "first_start",

@@ -131,7 +131,7 @@ def validate_session_invariants(spark: SparkSession, data_dir: str) -> DataFrame
     ev = distinct_events(tables.read(spark, data_dir, "nav_events"), ["session_id"])
     s = ev.groupBy("run_id", "user_id", "session_no").agg(
         F.count("*").alias("n_steps"), F.min("nav_id").alias("lo"), F.max("nav_id").alias("hi"),
-        F.countDistinct("session_id").alias("n_ids"),
+        F.size(F.collect_set("session_id")).cast("bigint").alias("n_ids"),
         F.max(F.col("session_id").isNull().cast("int")).alias("has_null"))
     runs = tables.runs_with_presets(spark, data_dir).select("run_id", "min_steps", "max_steps", "max_sessions")
     x = s.join(runs, "run_id", "left")
