@@ -259,7 +259,7 @@ WITH_CONTENT_METADATA_SQL = _keyed_sql(f"""
 
 def nested_nav_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """nav_events, every row kept, nested into the envelope beside its run and keys."""
-    nav = tables.read(spark, data_dir, "nav_events")
+    nav = tables.widen(tables.read(spark, data_dir, "nav_events"))
     return nest_events(nav, tables.RUN_KEYS)
 
 

@@ -81,7 +81,10 @@ def with_body_reason(df: DataFrame, body: str = "body") -> DataFrame:
               .when(~F.schema_of_variant("_v").startswith("OBJECT"), F.lit("not_object"))
               .when(worst == 2, F.lit("missing_section"))
               .when(worst == 1, F.lit("wrong_type")))
-    return parsed.withColumn("reason", reason).drop("_v")
+    # emitting the row through a generator keeps later filters on ``reason``
+    # above it, so they never copy (and re-run) the whole check
+    row = F.struct(*[F.col(c) for c in df.columns], reason.alias("reason"))
+    return parsed.select(F.inline(F.array(row)))
 
 
 def _score(x: Column) -> Column:

@@ -24,6 +24,20 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path_of(data_dir, name))
 
 
+def widen(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than the cluster has cores.
+
+    A small table stored as one file is read by one task; row-wise heavy
+    work on it (JSON encoding) would then use one core. Scans of large
+    tables already have many partitions and are returned unchanged, so no
+    shuffle is added where it is not needed.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def distinct_events(nav: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per stored event key.
 
