@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickforge.functions import utc_date
 from clickforge.session import work_path
 from clickforge.sources import tables
 from clickforge.sources.tables import RUN_KEYS, distinct_events
@@ -183,7 +184,7 @@ def approx_distinct_users_per_day(spark: SparkSession, data_dir: str, rsd: float
     HyperLogLog++ sketches merge map-side, so each task ships one small
     sketch per day rather than its user ids.
     """
-    nav = _nav(spark, data_dir).select(F.to_date("received_at").alias("day"), "user_id")
+    nav = _nav(spark, data_dir).select(utc_date(F.col("received_at")).alias("day"), "user_id")
     return nav.groupBy("day").agg(F.count("*").alias("n_rows"),
                                   F.approx_count_distinct("user_id", rsd).alias("approx_users"))
 

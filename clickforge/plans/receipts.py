@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickforge.functions import utc_floor
 from clickforge.operators.delivery import RETRYABLE_STATUSES, delivery_report as fold_report
 from clickforge.session import work_path
 from clickforge.sources import tables
@@ -192,7 +193,7 @@ def collector_hourly_health(spark: SparkSession, data_dir: str) -> DataFrame:
     r = with_collector(spark, data_dir, receipts(spark, data_dir, ["run_id", "sent_at", "status",
                                                                    "transport_error", "latency_ms"]))
     s, te = F.col("status"), F.col("transport_error")
-    g = r.groupBy("collector_id", F.date_trunc("hour", "sent_at").alias("hour")).agg(
+    g = r.groupBy("collector_id", utc_floor(F.col("sent_at"), 3600).alias("hour")).agg(
         F.count("*").alias("n_sends"), F.sum(is_ok(s).cast("long")).alias("n_ok"),
         F.sum(te.cast("long")).alias("n_transport_errors"),
         F.sum((~te & s.between(400, 499)).cast("long")).alias("n_4xx"),
@@ -223,7 +224,7 @@ def rolling_error_rate(spark: SparkSession, data_dir: str, minutes: int = 5) ->
     """
     r = with_collector(spark, data_dir, receipts(spark, data_dir, ["run_id", "sent_at", "status", "transport_error"]))
     err = F.col("transport_error") | ~is_ok(F.col("status"))
-    per_min = r.groupBy("collector_id", F.date_trunc("minute", "sent_at").alias("minute")).agg(
+    per_min = r.groupBy("collector_id", utc_floor(F.col("sent_at"), 60).alias("minute")).agg(
         F.count("*").alias("n"), F.sum(err.cast("long")).alias("e"))
     w = Window.partitionBy("collector_id").orderBy(F.unix_seconds("minute")).rangeBetween(-60 * (minutes - 1), 0)
     out = per_min.select("collector_id", "minute", F.sum("n").over(w).alias("n_sends_5m"),
