@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickforge.functions import utc_floor
 from clickforge.operators.delivery import RETRYABLE_STATUSES, delivery_report as fold_report
-from clickforge.session import work_path
+from clickforge.session import cut_lineage, path_exists, work_path
 from clickforge.sources import tables
 from clickforge.sources.tables import KEYS, RUN_KEYS, distinct_by
 
@@ -76,13 +76,26 @@ def merge_latest(current: DataFrame | None, new_receipts: DataFrame) -> DataFram
 
 
 def latest_receipt_per_event(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
-    """Merge the receipts into a current-state table; returns the stored table."""
-    current = spark.read.parquet(state) if state else None
-    merged = merge_latest(current, tables.read(spark, data_dir, "delivery_receipts"))
-    path = work_path(spark, "delivery_state")
-    merged.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
-    return stored.select(*RUN_KEYS, *RECEIPT_FIELDS, "n_receipts")
+    """Merge the receipts into a current-state table partitioned by run; returns it.
+
+    Only the runs that the incoming receipts touch are read back and
+    rewritten (dynamic partition overwrite), so a feed of recent receipts
+    rewrites recent runs, not the whole history. Replaying the same
+    receipts changes nothing.
+    """
+    path = state or work_path(spark, "delivery_state")
+    incoming = tables.read(spark, data_dir, "delivery_receipts")
+    current = None
+    if path_exists(spark, path):
+        stored = spark.read.parquet(path)
+        hit = incoming.select("run_id").distinct()
+        current = stored.join(hit, "run_id", "left_semi")
+    merged = merge_latest(current, incoming)
+    if current is not None:
+        merged = cut_lineage(merged)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
+    out = spark.read.parquet(path).withColumn("run_id", F.col("run_id").cast("bigint"))
+    return out.select(*RUN_KEYS, *RECEIPT_FIELDS, "n_receipts")
 
 
 _LATEST_SQL = """

@@ -155,11 +155,7 @@ def _deliver_batch(spark: SparkSession, data_dir: str, out: str, transport: Call
     runs = tables.read(spark, data_dir, "delivery_runs").select("run_id", "lanes", "delay_ms")
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["outbox_id"])
-        if _has_files(spark, out):
-            done = spark.read.parquet(out).where(F.col("batch") != batch_id).select("outbox_id")
-            rows = rows.join(done, "outbox_id", "left_anti")
-        rows = rows.join(runs, "run_id", "left").withColumn("lanes", F.coalesce("lanes", F.lit(1))) \
+        rows = batch.join(runs, "run_id", "left").withColumn("lanes", F.coalesce("lanes", F.lit(1))) \
             .withColumn("delay_ms", F.coalesce("delay_ms", F.lit(0)))
         planned = DL.plan_delivery(rows, F.col("lanes"))
         sent = DL.deliver(planned, transport, F.col("delay_ms"), F.col("lanes"), clock=clock)
@@ -173,11 +169,6 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return fs.exists(p) and len(fs.listStatus(p)) > 0
-
-
 def _is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
@@ -188,11 +179,14 @@ def deliver_stream_query(spark: SparkSession, data_dir: str, out: str, checkpoin
                          max_files: int | None = None) -> StreamingQuery:
     """Start delivering the outbox stream; returns the running query at once.
 
-    Each micro-batch drops outbox ids already receipted (by an earlier
-    batch, or before a restart), plans lanes in key order within the batch,
-    sends with the run's pacing and stores the batch's receipts.
+    Outbox ids are deduplicated with streaming state (kept in the
+    checkpoint), so a copy arriving in a later batch, or after a restart,
+    is never sent again; each lookup costs the same however many receipts
+    are stored. Each micro-batch then plans lanes in key order within the
+    batch, sends with the run's pacing and stores its receipts in its own
+    folder (rewritten whole if the batch is replayed).
     """
-    src = read_stream(spark, data_dir, "outbox", max_files)
+    src = read_stream(spark, data_dir, "outbox", max_files).dropDuplicates(["outbox_id"])
     return (src.writeStream.foreachBatch(_deliver_batch(spark, data_dir, out, transport, clock))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 

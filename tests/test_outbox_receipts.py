@@ -77,3 +77,14 @@ def test_merge_latest_is_idempotent(spark):
     late = rec.where("attempt > 1")
     staged = R.merge_latest(R.merge_latest(None, late), early)
     assert sorted(staged.select(cols).collect()) == sorted(once.select(cols).collect())
+
+
+def test_latest_receipt_state_merges_in_place(spark):
+    from clickforge.session import work_path
+
+    d = sf_dir("odd")
+    state = work_path(spark, "state-test")
+    first = R.latest_receipt_per_event(spark, d, state=state)
+    assert_same(first, R.LATEST_RECEIPT_PER_EVENT_SQL, d)
+    again = R.latest_receipt_per_event(spark, d, state=state)
+    assert_same(again, R.LATEST_RECEIPT_PER_EVENT_SQL, d)
