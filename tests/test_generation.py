@@ -115,3 +115,34 @@ def test_against_sql(spark, name):
     d = sf_dir("sf0.01")
     df = getattr(G, name)(spark, d)
     assert_same(df, getattr(G, name.upper() + "_SQL"), d)
+
+
+def test_distributions(spark):
+    from clickforge.functions import domains as D
+
+    users = users_from_table(spark.read.parquet(f"{sf_dir('sf0.01')}/customer.parquet"), "c_custkey")
+    flat = generate_flat(users, LARGE).cache()
+    n = flat.count()
+    for col, options in [("manufacturer", D.MANUFACTURERS), ("system_name", D.SYSTEM_NAMES),
+                         ("nav_type", D.NAV_TYPES), ("event_type", D.EVENT_TYPES),
+                         ("gh_sub_type", D.GH_SUB_TYPES), ("content_type", D.CONTENT_TYPES),
+                         ("category", D.CATEGORIES), ("format", D.FORMATS), ("language", D.LANGUAGES)]:
+        counts = dict(flat.groupBy(col).count().collect())
+        assert set(counts) == set(options)
+        for v in options:
+            assert abs(counts[v] / n - 1 / len(options)) < 0.02, (col, v, counts[v] / n)
+    ends = flat.agg(F.min("size"), F.max("size"), F.min(F.size("tags")), F.max(F.size("tags")),
+                    F.min(F.expr("1704067200 - app_installed_time")), F.max(F.expr("1704067200 - app_installed_time")),
+                    F.min("previous_screen"), F.countDistinct("current_screen")).first()
+    assert (ends[0], ends[1], ends[2], ends[3]) == (500, 5000, 1, 3)
+    assert ends[4] >= 10000 and ends[5] <= 50000 and ends[7] == 50
+    ratings = dict(flat.groupBy("rating").count().collect())
+    assert sorted(ratings) == [round(1 + i / 10, 1) for i in range(41)]
+    inner = sum(v for k, v in ratings.items() if 1.0 < k < 5.0) / 39
+    for end in (1.0, 5.0):
+        assert 0.35 < ratings[end] / inner < 0.65
+    per_user = flat.groupBy("user_id").agg(F.countDistinct("session_no").alias("k"))
+    assert sorted(r.k for r in per_user.select("k").distinct().collect()) == list(range(5, 11))
+    steps = flat.groupBy("user_id", "session_no").count()
+    assert sorted(r[0] for r in steps.select("count").distinct().collect()) == list(range(3, 9))
+    flat.unpersist()
