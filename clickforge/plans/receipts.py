@@ -257,35 +257,55 @@ SELECT collector_id, minute, CAST(n5 AS BIGINT) AS n_sends_5m, CAST(e5 AS BIGINT
 """
 
 
-def send_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+SESSION_BLOCK = 1024
+
+
+def send_order_violations(spark: SparkSession, data_dir: str, block: int = SESSION_BLOCK) -> DataFrame:
     """Keys first sent before the user's preceding key (order by session, step).
 
-    The preceding key is found in two bounded steps instead of one window
-    over all of a user's keys: within a session (a window over at most a
-    session's steps), and, for a session's first key, the last key of the
-    user's previous session (a window over one summary row per session).
+    The preceding key is found without one window over all of a user's
+    keys, which for a heavy user would be one huge sorted partition:
+
+    1. within a session, a window over at most that session's steps;
+    2. for a session's first key, the last key of the previous session,
+       found by a window over the sessions of one block of ``block``
+       consecutive session numbers;
+    3. for a block's first session, the last key of the nearest earlier
+       non-empty block, by a window over one row per block.
     """
     r = receipts(spark, data_dir, [*RUN_KEYS, "attempt", "sent_at"]).where(F.col("attempt") == 1)
     first = r.groupBy(*RUN_KEYS).agg(F.min("sent_at").alias("sent_at"))
-    ws = Window.partitionBy("run_id", "user_id", "session_no").orderBy("nav_id")
-    inner = first.select(*RUN_KEYS, "sent_at",
-                         F.lag("nav_id").over(ws).alias("p_nav"), F.lag("sent_at").over(ws).alias("p_sent"))
-    sessions = first.groupBy("run_id", "user_id", "session_no").agg(
-        F.max(F.struct("nav_id", "sent_at")).alias("last"))
-    wu = Window.partitionBy("run_id", "user_id").orderBy("session_no")
-    prev_session = sessions.select("run_id", "user_id", "session_no",
-                                   F.lag("session_no").over(wu).alias("ps_no"),
-                                   F.lag("last").over(wu).alias("ps_last"))
-    x = inner.join(prev_session, ["run_id", "user_id", "session_no"], "left")
-    within = F.col("p_nav").isNotNull()
-    prev_session_no = F.when(within, F.col("session_no")).otherwise(F.col("ps_no"))
-    prev_nav = F.when(within, F.col("p_nav")).otherwise(F.col("ps_last.nav_id"))
-    prev_sent = F.when(within, F.col("p_sent")).otherwise(F.col("ps_last.sent_at"))
-    out = x.select(*RUN_KEYS, "sent_at", prev_session_no.alias("prev_session_no"), prev_nav.alias("prev_nav_id"),
-                   prev_sent.alias("prev_sent_at"))
+    out = with_preceding(first, block)
     return out.where(F.col("sent_at") < F.col("prev_sent_at"))
 
 
+def with_preceding(first: DataFrame, block: int = SESSION_BLOCK) -> DataFrame:
+    """Each key of ``first`` (keys, ``sent_at``) with the user's preceding key
+    in (session_no, nav_id) order and its ``sent_at``; the first key of a
+    user in a run has none and is left out."""
+    ws = Window.partitionBy("run_id", "user_id", "session_no").orderBy("nav_id")
+    steps = first.select(*RUN_KEYS, "sent_at", F.lag(F.struct(F.col("session_no").alias("s"), F.col("nav_id").alias("n"),
+                                                                F.col("sent_at").alias("t"))).over(ws).alias("prev"))
+    last = F.max(F.struct(F.col("nav_id").alias("n"), F.col("sent_at").alias("t")))
+    sessions = first.groupBy("run_id", "user_id", "session_no").agg(last.alias("last")) \
+        .withColumn("blk", F.floor(F.col("session_no") / F.lit(block)))
+    wb = Window.partitionBy("run_id", "user_id", "blk").orderBy("session_no")
+    sessions = sessions.withColumn("prev_in_blk", F.lag(F.struct(
+        F.col("session_no").alias("s"), F.col("last.n").alias("n"), F.col("last.t").alias("t"))).over(wb))
+    blocks = sessions.groupBy("run_id", "user_id", "blk").agg(
+        F.max(F.struct(F.col("session_no").alias("s"), F.col("last.n").alias("n"), F.col("last.t").alias("t")))
+        .alias("tail"))
+    wk = Window.partitionBy("run_id", "user_id").orderBy("blk")
+    blocks = blocks.select("run_id", "user_id", "blk", F.lag("tail").over(wk).alias("prev_blk"))
+    s_prev = sessions.join(blocks, ["run_id", "user_id", "blk"], "left").select(
+        "run_id", "user_id", "session_no", F.coalesce("prev_in_blk", "prev_blk").alias("prev_session"))
+    x = steps.join(s_prev, ["run_id", "user_id", "session_no"], "left")
+    prev = F.coalesce("prev", "prev_session")
+    out = x.select(*RUN_KEYS, "sent_at", prev.alias("p")).where(F.col("p").isNotNull())
+    return out.select(*RUN_KEYS, "sent_at", F.col("p.s").alias("prev_session_no"), F.col("p.n").alias("prev_nav_id"),
+                      F.col("p.t").alias("prev_sent_at"))
+
+
 SEND_ORDER_VIOLATIONS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM delivery_receipts WHERE attempt = 1),
 f AS (SELECT run_id, user_id, session_no, nav_id, min(sent_at) AS sent_at FROM d GROUP BY ALL),

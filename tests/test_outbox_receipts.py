@@ -88,3 +88,27 @@ def test_latest_receipt_state_merges_in_place(spark):
     assert_same(first, R.LATEST_RECEIPT_PER_EVENT_SQL, d)
     again = R.latest_receipt_per_event(spark, d, state=state)
     assert_same(again, R.LATEST_RECEIPT_PER_EVENT_SQL, d)
+
+
+def test_preceding_key_by_blocks_matches_one_window(spark):
+    from pyspark.sql import Window
+
+    d = sf_dir("sf0.1")
+    rec = spark.read.parquet(f"{d}/delivery_receipts.parquet").where("attempt = 1")
+    first = rec.groupBy("run_id", "user_id", "session_no", "nav_id").agg(F.min("sent_at").alias("sent_at"))
+    # made-up gaps for the test: drop whole sessions and single steps
+    first = first.where("NOT (session_no % 3 = 2) AND NOT (nav_id = 1 AND session_no % 2 = 0)")
+    w = Window.partitionBy("run_id", "user_id").orderBy("session_no", "nav_id")
+    brute = first.select("run_id", "user_id", "session_no", "nav_id", "sent_at",
+                         F.lag("session_no").over(w).alias("prev_session_no"),
+                         F.lag("nav_id").over(w).alias("prev_nav_id"),
+                         F.lag("sent_at").over(w).alias("prev_sent_at")).where("prev_session_no IS NOT NULL")
+    want = sorted(brute.collect())
+    for block in (1, 2, 1024):
+        assert sorted(R.with_preceding(first, block).collect()) == want
+    assert len(want) > 1000
+
+
+def test_send_order_against_sql(spark):
+    d = sf_dir("sf0.01")
+    assert_same(R.send_order_violations(spark, d, block=2), R.SEND_ORDER_VIOLATIONS_SQL, d)
