@@ -20,8 +20,15 @@ def path_of(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+# Tables that grow with the data; the others are small settings tables.
+FACT_TABLES = ("nav_events", "outbox", "delivery_receipts", "app_users", "customer")
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(path_of(data_dir, name))
+    """The table ``name``; a growing table stored in fewer files than there
+    are cores is spread first (see ``widen``)."""
+    df = spark.read.parquet(path_of(data_dir, name))
+    return widen(df) if name in FACT_TABLES else df
 
 
 def widen(df: DataFrame) -> DataFrame:
