@@ -47,7 +47,7 @@ class GenConfig:
         return replace(self, **changes)
 
 
-# The two original run settings: 'large' (50 users, 5..10 sessions, 50
+# The two standard run settings: 'large' (50 users, 5..10 sessions, 50
 # pages, 10 ms pause) and 'small' (6 users, 6..10 sessions, 8 pages, 100 ms
 # pause); both use 3..8 steps per session.
 LARGE = GenConfig(min_sessions=5, max_sessions=10, min_steps=3, max_steps=8,

@@ -74,7 +74,7 @@ def expand_navigations(spark: SparkSession, data_dir: str, preset: str = "large"
 
 # ------------------------------------------------------------ clickstream
 
-# The settings of the customer clickstream: the original 'large' run.
+# The settings of the customer clickstream: the 'large' preset.
 CLICKSTREAM_CONFIG = LARGE
 
 
