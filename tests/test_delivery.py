@@ -124,3 +124,16 @@ def test_deliver_to_collector_over_stub(spark):
     want = duck(d).execute("""SELECT count(DISTINCT o.outbox_id) FROM outbox o JOIN delivery_runs r USING (run_id)
                               JOIN collectors c ON c.collector_id = r.collector_id WHERE c.active""").fetchone()[0]
     assert len(rows) == want
+
+
+def test_report_of_no_receipts(spark):
+    empty = spark.createDataFrame([], "receipt_id long, run_id long, eventId string, sent_at timestamp, "
+                                      "status int, message string")
+    row = DL.delivery_report(empty, []).first()
+    assert row.n_receipts == 0 and json.loads(row.report) == {"results": []}
+    assert DL.delivery_report(empty, ["run_id"]).count() == 0
+
+
+def test_zero_lanes_means_one(spark):
+    df = spark.createDataFrame([(1, 1, 5, 1, 0)], "outbox_id long, run_id long, user_id long, session_no long, nav_id long")
+    assert DL.plan_delivery(df, 0).first().lane == 0
