@@ -190,11 +190,14 @@ def approx_distinct_users_per_day(spark: SparkSession, data_dir: str, rsd: float
 
 
 def approx_distinct_event_ids(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per run: exact distinct event keys and an estimate of distinct event ids."""
-    keys = distinct_events(_nav(spark, data_dir)).groupBy("run_id").agg(F.count("*").alias("n_keys"))
-    ids = _nav(spark, data_dir).groupBy("run_id").agg(
-        F.approx_count_distinct("event_id", rsd).alias("approx_event_ids"))
-    return keys.join(ids, "run_id", "full").select("run_id", "n_keys", "approx_event_ids")
+    """Per run: exact distinct event keys and an estimate of distinct event ids.
+
+    One pass: copies are dropped on the key (which keeps every id), then
+    each run's keys are counted and its ids sketched together.
+    """
+    ev = distinct_events(_nav(spark, data_dir), ["event_id"])
+    return ev.groupBy("run_id").agg(F.count("*").alias("n_keys"),
+                                    F.approx_count_distinct("event_id", rsd).alias("approx_event_ids"))
 
 
 SAMPLE_FRACTION = 0.01

@@ -71,7 +71,7 @@ def test_incremental_generation(spark):
     assert set(before) <= set(after.collect())
     again = L.incremental_event_generation(spark, d, target=target)
     assert_same(again, L.INCREMENTAL_EVENT_GENERATION_SQL, d)
-    assert spark.read.json(f"{target}/_watermark").count() == 1
+    assert spark.read.parquet(f"{target}/_watermark").count() == 1
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
@@ -108,3 +108,13 @@ def test_reassign_colliding_event_ids(spark, sf):
         smallest.setdefault((k[0], e), k)
     kept = {(r.run_id, r.user_id, r.session_no, r.nav_id) for r in got if not r.changed}
     assert kept == set(smallest.values())
+
+
+def test_incremental_resumes_from_stored_watermark(spark):
+    d = sf_dir("odd")
+    target = work_path(spark, "incr-resume")
+    everyone = L.incremental_event_generation(spark, d, watermark=None, target=target).count()
+    n_users = duck(d).execute("SELECT count(DISTINCT user_id) FROM app_users").fetchone()[0]
+    assert everyone == n_users
+    # the stored watermark is the latest update seen, so nothing changed after it
+    assert L.incremental_event_generation(spark, d, watermark=None, target=target).count() == 0
