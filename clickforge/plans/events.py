@@ -296,7 +296,7 @@ def dedup_nav_events(spark: SparkSession, data_dir: str, out: str | None = None)
     best = nav.groupBy(*RUN_KEYS).agg(F.min(F.struct(*order)).alias("v"))
     result = best.select(*RUN_KEYS, *[F.col(f"v.{c}").alias(c) for c in rest])
     path = out or work_path(spark, "nav_events_dedup")
-    result.write.mode("overwrite").parquet(path)
+    result.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select(*nav.columns)
 
 
