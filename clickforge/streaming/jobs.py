@@ -151,19 +151,48 @@ def stream_dedup_nav_events(spark: SparkSession, data_dir: str, lateness: str =
 
 # --------------------------------------------------------------- delivery
 
-def _deliver_batch(spark: SparkSession, data_dir: str, out: str, transport: Callable, clock: str) -> Callable:
-    runs = tables.read(spark, data_dir, "delivery_runs").select("run_id", "lanes", "delay_ms")
-
+def _deliver_batch(out: str, transport: Callable, clock: str, headers: DL.Headers,
+                   runs: DataFrame | None, delay_ms: int, lanes: int) -> Callable:
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.join(runs, "run_id", "left").withColumn("lanes", F.coalesce("lanes", F.lit(1))) \
-            .withColumn("delay_ms", F.coalesce("delay_ms", F.lit(0)))
+        if runs is not None:
+            rows = batch.join(runs, "run_id", "left")
+            rows = rows.withColumn("lanes", F.coalesce("lanes", F.lit(lanes))) \
+                .withColumn("delay_ms", F.coalesce("delay_ms", F.lit(delay_ms)))
+        else:
+            rows = batch.withColumn("lanes", F.lit(lanes)).withColumn("delay_ms", F.lit(delay_ms))
         planned = DL.plan_delivery(rows, F.col("lanes"))
-        sent = DL.deliver(planned, transport, F.col("delay_ms"), F.col("lanes"), clock=clock)
+        sent = DL.deliver(planned, transport, F.col("delay_ms"), F.col("lanes"), headers=headers, clock=clock)
         sent.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
 
     return deliver
 
 
+def start_delivery(stream: DataFrame, out: str, checkpoint: str,
+                   transport: Callable = DL.FakeTransportFactory(), headers: DL.Headers = DL.Headers(),
+                   runs: DataFrame | None = None, delay_ms: int = 0, lanes: int = 1, clock: str = "real",
+                   available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
+    """Deliver an outbox-shaped stream; returns the running query at once.
+
+    ``stream`` needs ``outbox_id, run_id, user_id, session_no, nav_id,
+    event_id, body``. Each run's ``lanes`` and ``delay_ms`` come from
+    ``runs`` when given, else the ``lanes`` / ``delay_ms`` arguments. Outbox
+    ids are deduplicated with streaming state (kept in the checkpoint), so
+    a copy arriving in a later batch, or after a restart, is never sent
+    again; each lookup costs the same however many receipts are stored.
+    Each micro-batch plans lanes in key order within the batch, sends with
+    its run's pacing and stores its receipts in its own folder (rewritten
+    whole if the batch is replayed).
+    """
+    deduped = stream.dropDuplicates(["outbox_id"])
+    writer = (deduped.writeStream.foreachBatch(_deliver_batch(out, transport, clock, headers, runs, delay_ms, lanes))
+              .option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
 def _fs_path(spark: SparkSession, path: str):
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -177,18 +206,10 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 def deliver_stream_query(spark: SparkSession, data_dir: str, out: str, checkpoint: str,
                          transport: Callable = DL.FakeTransportFactory(), clock: str = "real",
                          max_files: int | None = None) -> StreamingQuery:
-    """Start delivering the outbox stream; returns the running query at once.
-
-    Outbox ids are deduplicated with streaming state (kept in the
-    checkpoint), so a copy arriving in a later batch, or after a restart,
-    is never sent again; each lookup costs the same however many receipts
-    are stored. Each micro-batch then plans lanes in key order within the
-    batch, sends with the run's pacing and stores its receipts in its own
-    folder (rewritten whole if the batch is replayed).
-    """
-    src = read_stream(spark, data_dir, "outbox", max_files).dropDuplicates(["outbox_id"])
-    return (src.writeStream.foreachBatch(_deliver_batch(spark, data_dir, out, transport, clock))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    """Start delivering the stored outbox as a stream, each run with its own pacing."""
+    src = read_stream(spark, data_dir, "outbox", max_files)
+    runs = tables.read(spark, data_dir, "delivery_runs").select("run_id", "lanes", "delay_ms")
+    return start_delivery(src, out, checkpoint, transport, runs=runs, clock=clock, available_now=True)
 
 
 def deliver_stream(spark: SparkSession, data_dir: str, out: str | None = None, checkpoint: str | None = None,

@@ -105,3 +105,28 @@ def test_generate_restart_generates_no_user_twice(spark):
     S.run_until_caught_up(S.generate_for_new_users_query(spark, root, out, ck))
     got = spark.read.parquet(out).select("user_id", "session_no", "nav_id", "eventId", "body")
     assert_same(got, L.OUTBOX_WRITE_SQL, d, json_cols=("body",))
+
+
+def test_start_delivery_with_fixed_lanes(spark):
+    d = sf_dir("odd")
+    root, pieces = _split_copy(spark, d, "outbox", 2)
+    _add(pieces, root, "outbox", 0)
+    _add(pieces, root, "outbox", 1)
+    src = S.read_stream(spark, root, "outbox")
+    out, ck = f"{root}/r", f"{root}/ck"
+    q = S.start_delivery(src, out, ck, lanes=3, clock="virtual", available_now=True)
+    S.run_until_caught_up(q)
+    got = spark.read.parquet(out)
+    assert got.count() == got.select("outbox_id").distinct().count() == \
+        spark.read.parquet(f"{d}/outbox.parquet").select("outbox_id").distinct().count()
+    lanes_per_user = got.groupBy("run_id", "user_id").agg(F.countDistinct("lane").alias("k"))
+    assert lanes_per_user.where("k != 1").count() == 0
+    assert {r.lane for r in got.select("lane").distinct().collect()} <= {0, 1, 2}
+
+
+def test_user_source_dispatch(spark):
+    from clickforge.sources.users import user_source
+
+    assert user_source(spark, 3).count() == 3
+    df = spark.createDataFrame([(5,), (5,), (None,)], "k long")
+    assert [r.user_name for r in user_source(spark, df, "k").collect()] == ["user5"]
