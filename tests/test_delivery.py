@@ -103,6 +103,7 @@ class StubHttpFactory(DL.HttpTransportFactory):
 
 
 def test_http_transport_headers_and_errors(monkeypatch):
+    # a made-up bearer token for the test
     monkeypatch.setenv("CLICKFORGE_TOKEN_SECRET_A", "t0ken")
     headers = DL.Headers(api_version_header="x-api-version")
     t = StubHttpFactory()("https://collector.example/events", 1000)
