@@ -42,6 +42,9 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # generated tables are wide; cap rows per output file so one task's
+        # output becomes several files of a readable size
+        "spark.sql.files.maxRecordsPerFile": "2000000",
         # streaming deduplication state can hold every key seen; RocksDB keeps
         # it on local disk instead of the executor heap
         "spark.sql.streaming.stateStore.providerClass":
