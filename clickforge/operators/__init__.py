@@ -1,0 +1 @@
+"""Row operators: expansion, attribute columns, envelope and JSON, delivery."""

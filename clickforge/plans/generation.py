@@ -92,7 +92,7 @@ def clickstream_entry(spark: SparkSession, data_dir: str) -> DataFrame:
                        "previous_screen", "current_screen", "start_time", "stop_time")
 
 
-def _sessions_sql(users_sql: str, seed: int, min_s, max_s, min_m, max_m, id_width) -> str:
+def sessions_sql(users_sql: str, seed: int, min_s, max_s, min_m, max_m, id_width) -> str:
     n_s = Q.uniform_int(Q.digest(seed, "n_sessions", ["user_id"]), min_s, max_s)
     n_m = Q.uniform_int(Q.digest(seed, "n_navigations", ["user_id", "session_no"]), min_m, max_m)
     sid = Q.hex_id(Q.digest(seed, "session_id", ["user_id", "session_no"]), D.SESSION_PREFIX, id_width)
@@ -104,7 +104,7 @@ n AS (SELECT user_id, user_name, session_no, {sid} AS session_id,
 """
 
 
-CLICKSTREAM_ENTRY_SQL = _sessions_sql(
+CLICKSTREAM_ENTRY_SQL = sessions_sql(
     "SELECT DISTINCT CAST(c_custkey AS BIGINT) AS user_id, concat('user', CAST(c_custkey AS VARCHAR)) AS user_name "
     "FROM customer WHERE c_custkey IS NOT NULL", 42, 5, 10, 3, 8, 6) + f"""
 SELECT user_id, user_name, session_no, session_id, nav_id,
@@ -119,12 +119,12 @@ _USERS_LARGE = ("SELECT DISTINCT user_id, concat('user', CAST(user_id AS VARCHAR
                 "FROM app_users WHERE user_id IS NOT NULL")
 _LARGE_PRESET_SQL = "(SELECT {c} FROM run_presets WHERE preset = 'large')"
 
-EXPAND_SESSIONS_SQL = _sessions_sql(
+EXPAND_SESSIONS_SQL = sessions_sql(
     _USERS_LARGE, 42, *[_LARGE_PRESET_SQL.format(c=c) for c in
                         ("min_sessions", "max_sessions", "min_steps", "max_steps", "id_width")]
 ) + "SELECT DISTINCT user_id, user_name, session_no, session_id FROM n"
 
-EXPAND_NAVIGATIONS_SQL = _sessions_sql(
+EXPAND_NAVIGATIONS_SQL = sessions_sql(
     _USERS_LARGE, 42, *[_LARGE_PRESET_SQL.format(c=c) for c in
                         ("min_sessions", "max_sessions", "min_steps", "max_steps", "id_width")]
 ) + "SELECT user_id, session_no, nav_id, session_id FROM n"

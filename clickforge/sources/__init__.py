@@ -1,0 +1 @@
+"""Inputs and outputs: user sources, table readers, JSON Lines export."""

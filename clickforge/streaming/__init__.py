@@ -1,0 +1 @@
+"""Structured Streaming jobs: delivery, counting, deduplication, generation."""
