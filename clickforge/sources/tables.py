@@ -20,8 +20,9 @@ def path_of(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-# Tables that grow with the data; the others are small settings tables.
-FACT_TABLES = ("nav_events", "outbox", "delivery_receipts", "app_users", "customer")
+# Growing tables whose jobs do heavy work straight after the scan. User
+# tables are left out: the user sources spread their keys themselves.
+FACT_TABLES = ("nav_events", "outbox", "delivery_receipts")
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
