@@ -123,3 +123,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def ship_package(spark: SparkSession) -> str:
+    """Zip this package on the driver and add it to every executor's path.
+
+    The delivery sender runs in Python workers on the executors, which must
+    import ``clickforge``; call this once per session unless the package is
+    installed on the workers. Returns the path of the zip that was added.
+    """
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="clickforge-pkg-"), "clickforge.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.join("clickforge", os.path.relpath(full, root)))
+    spark.sparkContext.addPyFile(out)
+    return out

@@ -138,3 +138,13 @@ def test_report_of_no_receipts(spark):
 def test_zero_lanes_means_one(spark):
     df = spark.createDataFrame([(1, 1, 5, 1, 0)], "outbox_id long, run_id long, user_id long, session_no long, nav_id long")
     assert DL.plan_delivery(df, 0).first().lane == 0
+
+
+def test_ship_package(spark):
+    import zipfile
+
+    from clickforge.session import ship_package
+
+    path = ship_package(spark)
+    names = zipfile.ZipFile(path).namelist()
+    assert "clickforge/operators/delivery.py" in names and "clickforge/__init__.py" in names
