@@ -14,13 +14,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickforge.config import DEFAULT_BASE_TIME, LARGE, GenConfig, per_run_config, preset_config
 from clickforge.functions import domains as D
 from clickforge.functions import sqlgen as Q
 from clickforge.operators import attributes as A
 from clickforge.operators.envelope import encode_events as encode
-from clickforge.operators.envelope import generate_events, generate_flat, nest_events
+from clickforge.operators.envelope import EVENT_SCHEMA, LEAF_TO_FLAT, generate_events, generate_flat, nest_events
 from clickforge.operators.expand import expand_navigations as expand_steps
 from clickforge.operators.expand import expand_sessions as expand_users
 from clickforge.sources import tables
@@ -328,9 +329,6 @@ def flat_event_sql(keys: list[str], base_time, n_pages, id_width, seed: int = 42
 
 def envelope_sql() -> str:
     """A DuckDB struct literal of the envelope built from the flat columns."""
-    from clickforge.operators.envelope import EVENT_SCHEMA, LEAF_TO_FLAT
-    from pyspark.sql import types as T
-
     leaf = dict(LEAF_TO_FLAT)
 
     def build(schema, prefix):
