@@ -160,7 +160,7 @@ SELECT previous_screen, current_screen, count(*) AS n_rows FROM e GROUP BY ALL
 
 def top_screens(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Each run's ``k`` most visited current screens (ties by screen, binary order)."""
-    ev = distinct_events(_nav(spark, data_dir), ["current_screen"]).where(F.col("current_screen").isNotNull())
+    ev = distinct_events(_nav(spark, data_dir), ["current_screen"], where=F.col("current_screen").isNotNull())
     counts = ev.groupBy("run_id", "current_screen").agg(F.count("*").alias("n_rows"))
     w = Window.partitionBy("run_id").orderBy(F.desc("n_rows"), F.asc("current_screen"))
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
@@ -307,7 +307,7 @@ DEDUP_NAV_EVENTS_SQL = "SELECT DISTINCT * FROM nav_events"
 
 def event_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event ids that two or more distinct events share."""
-    ev = distinct_events(_nav(spark, data_dir), ["event_id"]).where(F.col("event_id").isNotNull())
+    ev = distinct_events(_nav(spark, data_dir), ["event_id"], where=F.col("event_id").isNotNull())
     out = ev.groupBy("event_id").agg(F.count("*").alias("n_events"), F.countDistinct("run_id").alias("n_runs"))
     return out.where(F.col("n_events") >= 2)
 
@@ -373,7 +373,7 @@ SELECT rating, count(*) AS n_rows FROM e GROUP BY rating
 
 def tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tag: events holding it, all its items, and events holding it twice or more."""
-    ev = distinct_events(_nav(spark, data_dir), ["tags"]).where(F.col("tags").isNotNull())
+    ev = distinct_events(_nav(spark, data_dir), ["tags"], where=F.col("tags").isNotNull())
     items = ev.select(*RUN_KEYS, F.explode("tags").alias("tag")).where(F.col("tag").isNotNull())
     per_row = items.groupBy(*RUN_KEYS, "tag").agg(F.count("*").alias("k"))
     return per_row.groupBy("tag").agg(

@@ -22,8 +22,9 @@ from clickforge.sources.tables import KEYS, RUN_KEYS, distinct_by
 RECEIPT_FIELDS = ["event_id", "attempt", "sent_at", "status", "message", "transport_error"]
 
 
-def receipts(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
-    return distinct_by(tables.read(spark, data_dir, "delivery_receipts"), "receipt_id", columns)
+def receipts(spark: SparkSession, data_dir: str, columns=None, where=None) -> DataFrame:
+    """One row per receipt_id; ``where`` is applied before deduplicating."""
+    return distinct_by(tables.read(spark, data_dir, "delivery_receipts"), "receipt_id", columns, where=where)
 
 
 def is_ok(status: Column) -> Column:
@@ -273,7 +274,7 @@ def send_order_violations(spark: SparkSession, data_dir: str, block: int = SESSI
     3. for a block's first session, the last key of the nearest earlier
        non-empty block, by a window over one row per block.
     """
-    r = receipts(spark, data_dir, [*RUN_KEYS, "attempt", "sent_at"]).where(F.col("attempt") == 1)
+    r = receipts(spark, data_dir, [*RUN_KEYS, "attempt", "sent_at"], where=F.col("attempt") == 1)
     first = r.groupBy(*RUN_KEYS).agg(F.min("sent_at").alias("sent_at"))
     out = with_preceding(first, block)
     return out.where(F.col("sent_at") < F.col("prev_sent_at"))
@@ -350,8 +351,8 @@ def message_class(message: Column) -> Column:
 
 def error_message_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure replies grouped into message classes, with receipt and run counts."""
-    r = receipts(spark, data_dir, ["run_id", "status", "transport_error", "message"])
-    failed = r.where(~is_ok(F.col("status")) | F.col("transport_error"))
+    failed = receipts(spark, data_dir, ["run_id", "status", "transport_error", "message"],
+                      where=~is_ok(F.col("status")) | F.col("transport_error"))
     return failed.groupBy("status", "transport_error", message_class(F.col("message")).alias("message_class")) \
         .agg(F.count("*").alias("n_receipts"), F.countDistinct("run_id").alias("n_runs"))
 
@@ -378,8 +379,9 @@ def delivery_latency_percentiles(spark: SparkSession, data_dir: str, accuracy: i
     smaller latency is closer in rank to ``q*n``. The candidates are one
     row per collector, so joining them back is a small broadcast.
     """
-    lat = with_collector(spark, data_dir, receipts(spark, data_dir, ["run_id", "latency_ms"])
-                         .where(F.col("latency_ms").isNotNull())).select("collector_id", "latency_ms")
+    lat = with_collector(spark, data_dir, receipts(spark, data_dir, ["run_id", "latency_ms"],
+                                                   where=F.col("latency_ms").isNotNull())) \
+        .select("collector_id", "latency_ms")
     qs = (("p50", 0.5), ("p95", 0.95), ("p99", 0.99))
     q = F.percentile_approx("latency_ms", [v for _, v in qs], accuracy)
     first = lat.groupBy("collector_id").agg(F.count("*").alias("n"), q.alias("q")) \

@@ -46,28 +46,35 @@ def widen(df: DataFrame) -> DataFrame:
     return df
 
 
-def distinct_events(nav: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def distinct_events(nav: DataFrame, columns: list[str] | None = None, where=None) -> DataFrame:
     """One row per stored event key.
 
     Rows of nav_events that share ``(run_id, user_id, session_no, nav_id)``
     are re-sent copies, so one row per key is one row per distinct row.
-    Only ``columns`` are carried through the shuffle.
+    Only ``columns`` are carried through the shuffle. A ``where`` condition
+    on row values is applied before the deduplication (copies agree on
+    every value), so it reaches the Parquet scan and shrinks the shuffle.
     """
     cols = RUN_KEYS + [c for c in (columns or []) if c not in RUN_KEYS]
+    if where is not None:
+        nav = nav.where(where)
     return nav.select(*cols).dropDuplicates(RUN_KEYS)
 
 
 def distinct_by(df: DataFrame, key: str, columns: list[str] | None = None,
-                spread: bool = False) -> DataFrame:
+                spread: bool = False, where=None) -> DataFrame:
     """One row per ``key`` (outbox_id, receipt_id): stored copies count once.
 
     With ``spread`` the rows are hash-partitioned by ``key`` into the
     configured number of shuffle partitions first; the deduplication reuses
     that layout, and adaptive execution keeps every partition, so heavy
     per-row work that follows (parsing bodies) runs on all cores even when
-    the table is small in bytes.
+    the table is small in bytes. A ``where`` condition is applied before
+    the deduplication, as in ``distinct_events``.
     """
     cols = [key] + [c for c in (columns or df.columns) if c != key]
+    if where is not None:
+        df = df.where(where)
     out = df.select(*cols)
     if spread:
         out = out.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
