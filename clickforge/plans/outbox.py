@@ -216,16 +216,19 @@ FROM outbox
 """
 
 
-def planned_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct outbox rows of known runs with the run's lanes and pause, planned."""
-    o = _outbox(spark, data_dir, ["run_id", *KEYS, "event_id", "body"])
+def laned_outbox(spark: SparkSession, data_dir: str, columns=("event_id", "body")) -> DataFrame:
+    """Distinct outbox rows of known runs with the run's lanes, pause and each row's lane."""
+    o = _outbox(spark, data_dir, ["run_id", *KEYS, *columns])
     runs = tables.read(spark, data_dir, "delivery_runs").select("run_id", "lanes", "delay_ms", "collector_id")
-    return DL.plan_delivery(o.join(runs, "run_id", "inner"), F.col("lanes"))
+    return DL.assign_lanes(o.join(runs, "run_id", "inner"), F.col("lanes"))
 
 
 def plan_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outbox event's lane and its position in the lane's send order."""
-    return planned_outbox(spark, data_dir).select(*ROW_COLUMNS, "lane", "send_seq")
+    o = _outbox(spark, data_dir, ["run_id", *KEYS])
+    runs = tables.read(spark, data_dir, "delivery_runs").select("run_id", "lanes")
+    planned = DL.plan_delivery(o.join(runs, "run_id", "inner"), F.col("lanes"))
+    return planned.select(*ROW_COLUMNS, "lane", "send_seq")
 
 
 PLAN_DELIVERY_SQL = """

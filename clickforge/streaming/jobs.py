@@ -160,7 +160,7 @@ def _deliver_batch(out: str, transport: Callable, clock: str, headers: DL.Header
                 .withColumn("delay_ms", F.coalesce("delay_ms", F.lit(delay_ms)))
         else:
             rows = batch.withColumn("lanes", F.lit(lanes)).withColumn("delay_ms", F.lit(delay_ms))
-        planned = DL.plan_delivery(rows, F.col("lanes"))
+        planned = DL.assign_lanes(rows, F.col("lanes"))
         sent = DL.deliver(planned, transport, F.col("delay_ms"), F.col("lanes"), headers=headers, clock=clock)
         sent.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
 
