@@ -148,3 +148,22 @@ def test_ship_package(spark):
     path = ship_package(spark)
     names = zipfile.ZipFile(path).namelist()
     assert "clickforge/operators/delivery.py" in names and "clickforge/__init__.py" in names
+
+
+def test_rows_without_run_keep_lane_order_and_pacing(spark):
+    # Made-up rows with no run id; user 2 has repeated sessions and pages.
+    keys = [(2, 1, 0), (1, 1, 0), (2, 0, 1), (3, 0, 0), (2, 0, 0), (4, 2, 5), (1, 0, 3), (2, 1, 1)]
+    df = spark.createDataFrame(
+        [(None, None, u, s, n, f"e{u}-{s}-{n}", "{}") for u, s, n in keys],
+        "outbox_id long, run_id long, user_id long, session_no long, nav_id long, event_id string, body string")
+    got = DL.deliver(DL.assign_lanes(df, 2), DL.FakeTransportFactory(), 10, 2, clock="virtual").collect()
+    assert len(got) == len(keys)
+    by_lane = {}
+    for r in got:
+        by_lane.setdefault(r.lane, []).append(r)
+    for lane, rs in by_lane.items():
+        rs.sort(key=lambda r: r.send_seq)
+        assert [r.send_seq for r in rs] == list(range(1, len(rs) + 1))
+        assert [(r.user_id, r.session_no, r.nav_id) for r in rs] == sorted((u, s, n) for u, s, n in keys if u % 2 == lane)
+        steps = [(b.sent_at - a.sent_at).total_seconds() for a, b in zip(rs, rs[1:])]
+        assert steps == [0.02] * (len(rs) - 1)
