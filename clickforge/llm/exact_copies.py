@@ -62,12 +62,14 @@ def copy_verdicts(
         content_groups(docs, text, F.col(id_col), digest)
         .groupBy("digest")
         .agg(F.max("best").alias("keep_id"), F.sum("members").alias("group_size"),
-             F.count("*").alias("texts"))
-        .select("digest", "keep_id", F.when(F.col("texts") == 1, F.col("group_size")).otherwise(
+             F.count("*").alias("texts"), F.max(F.octet_length("content")).alias("n_bytes"))
+        .select("digest", "n_bytes", "keep_id", F.when(F.col("texts") == 1, F.col("group_size")).otherwise(
             F.raise_error(F.lit("one digest names two different texts"))).alias("group_size"))
     )
-    rows = docs.select(F.col(id_col), digest(F.coalesce(F.col(text), F.lit(""))).alias("digest"))
-    return rows.join(groups, "digest").select(
+    content = F.coalesce(F.col(text), F.lit(""))
+    rows = docs.select(F.col(id_col), digest(content).alias("digest"), F.octet_length(content).alias("n_bytes"))
+    # the second key makes both sides shuffle for the join, so a hot text's rows can be split
+    return rows.join(groups, ["digest", "n_bytes"]).select(
         id_col, "keep_id", "group_size", F.col(id_col).eqNullSafe(F.col("keep_id")).alias("kept"),
         "digest",
     )
