@@ -78,3 +78,40 @@ def run_hashes(words: np.ndarray, length: int, salt: int = 1) -> np.ndarray:
         out = (out ^ words[k : k + n]) * np.uint64(_BASE)
         out ^= out >> np.uint64(29)
     return mixed(out, salt)
+
+
+def range_hashes(units: np.ndarray, start: np.ndarray, end: np.ndarray, salt: int = 2) -> np.ndarray:
+    """A fingerprint of each run ``units[start:end]``, whatever its length."""
+    total = np.zeros(len(units) + 1, np.uint64)
+    np.cumsum(units * powers(_BASE, len(units)), out=total[1:])
+    value = (total[end] - total[start]) * powers(_INVERSE, len(units) + 1)[start]
+    return mixed(value ^ mixed((end - start).astype(np.uint64)), salt)
+
+
+def slide(x: np.ndarray, width: int, choose) -> np.ndarray:
+    """``choose`` over ``x[i : i + width]`` for each i that has so many items."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        x = choose(x[:-step], x[step:])
+        done += step
+    return x
+
+
+def anchors(units: np.ndarray, offsets: np.ndarray, word: int, window: int) -> np.ndarray:
+    """Positions chosen by content so that equal windows hold them at equal places.
+
+    Every run of ``window`` units of one text holds at least one anchor: the
+    start of its run of ``word`` units with the smallest fingerprint. About
+    ``2 / (window - word + 2)`` of all positions are anchors.
+    """
+    width = window - word + 1
+    if len(units) < window:
+        return np.zeros(0, np.int64)
+    place = np.arange(len(units) - word + 1)
+    value = range_hashes(units, place, place + word) | np.uint64(1)
+    least = slide(value, width, np.minimum)
+    last = np.repeat(offsets[1:], np.diff(offsets))[: len(least)] - window
+    least[np.arange(len(least)) > last] = 0  # windows that leave their text choose nothing
+    edge = np.zeros(width - 1, np.uint64)
+    return np.flatnonzero(slide(np.concatenate([edge, least, edge]), width, np.maximum) == value)
