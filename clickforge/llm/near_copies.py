@@ -225,7 +225,8 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
     small, large = apart.where(F.col("n") <= how.pairwise), apart.where(F.col("n") > how.pairwise)
     across = small.alias("x").join(small.alias("y"), ["band", "key"]).where(
         "x.component < y.component").select(F.col("x.id").alias("u"), F.col("y.id").alias("v")).distinct()
-    more = _confirmed(_likely(across, firsts, how), texts, how).union(_links_in_blocks(large, texts, how))
+    more = stored(_confirmed(_likely(across, firsts, how), texts, how).union(
+        _links_in_blocks(large, texts, how)), "links")
     groups = components(groups.select(F.col("node").alias("u"), F.col("component").alias("v")).union(more))
 
     named = classes.join(groups, classes["first"] == groups["node"], "left").select(
