@@ -169,10 +169,9 @@ def _scored(words: DataFrame, tries: list[list[Level]], n: np.ndarray, v: np.nda
         score, "word string, c long, uses long, logp array<double>")
 
 
-def tokens(text: Column) -> Column:
-    """The words of a text with A-Z in lower case, then one end."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), UPPER, UPPER.lower())
-    return F.concat(word_list(lowered), F.array(F.lit(END)))
+def lowered(word: Column) -> Column:
+    """A word with A-Z in lower case. Most words have no capital and are passed on as they are."""
+    return F.when(F.lower(word) == word, word).otherwise(F.translate(word, UPPER, UPPER.lower()))
 
 
 def text_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text: str = "text",
@@ -195,9 +194,11 @@ def text_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text: st
     number = F.when(number < 0, len(names)).otherwise(number)
     rows = docs.select(
         F.col(id_col).alias("id"), learned.alias("learned"), F.when(learned, number).alias("kind"),
-        F.xxhash64(id_col, F.length(text), text).alias("row"), tokens(F.col(text)).alias("words"))
+        F.xxhash64(id_col, F.length(text), text).alias("row"),
+        F.concat(word_list(F.col(text)), F.array(F.lit(END))).alias("words"))
     kinds = len(names) + 1
-    used = rows.select("row", "kind", F.explode("words").alias("word"))
+    used = rows.select("row", "kind", F.explode("words").alias("word")).withColumn(
+        "word", lowered(F.col("word")))
     words = stored(used.groupBy("word").agg(
         F.count("kind").alias("c"), F.count("*").alias("uses"),
         *[F.count_if(F.col("kind") == k).alias(f"c{k}") for k in range(kinds)],

@@ -32,5 +32,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def word_list(text: Column) -> Column:
     """The words of a text in order; a null text has none."""
-    spaced = F.translate(F.coalesce(text, F.lit("")), BREAKS, " " * len(BREAKS))
+    spaced = F.coalesce(text, F.lit(""))
+    for character in BREAKS:  # far cheaper than one translate over every character
+        spaced = F.replace(spaced, F.lit(character), F.lit(" "))
     return F.array_remove(F.split(spaced, " "), "")
