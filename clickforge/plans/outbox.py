@@ -71,7 +71,10 @@ def with_body_reason(df: DataFrame, body: str = "body") -> DataFrame:
     goes into one array, and one higher-order function scores it, so no
     type is computed twice and the generated code stays small.
     """
-    parsed = df.withColumn("_v", F.try_parse_json(F.col(body)))
+    # the parser stops after the first value; inside brackets, text after it is an error
+    alone = [F.try_parse_json(F.concat(F.lit(a), F.col(body), F.lit(b))).isNotNull()
+             for a, b in (("[", "]"), ('{"b":', "}"))]
+    parsed = df.withColumn("_v", F.when(alone[0] & alone[1], F.try_parse_json(F.col(body))))
     types = F.array(*[_type_at(F.col("_v"), p) for p in ALL_PATHS])
     kinds = F.array(*[F.lit(k) for k in _KINDS])
     pairs = F.arrays_zip(types.alias("t"), kinds.alias("k"))

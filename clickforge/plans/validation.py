@@ -92,7 +92,8 @@ def validate_event_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     checks = []
     for col, ok, text in DOMAIN_RULES:
         value = F.expr(text.format(**_SPARK)) if text else F.col(col).cast("string")
-        good = F.coalesce(F.expr(ok.format(**_SPARK)), F.lit(False))
+        # here $ also matches before a last line feed, \\z only at the very end
+        good = F.coalesce(F.expr(ok.format(**_SPARK).replace("$'", r"\\z'")), F.lit(False))
         checks.append(F.struct(F.lit(col).alias("column_name"), value.alias("value"), good.alias("ok")))
     unknown = F.array(F.struct(F.lit("run_id").alias("column_name"),
                                F.col("run_id").cast("string").alias("value"), F.lit(False).alias("ok")))

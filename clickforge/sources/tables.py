@@ -20,30 +20,9 @@ def path_of(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-# Growing tables whose jobs do heavy work straight after the scan. User
-# tables are left out: the user sources spread their keys themselves.
-FACT_TABLES = ("nav_events", "outbox", "delivery_receipts")
-
-
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name``; a growing table stored in fewer files than there
-    are cores is spread first (see ``widen``)."""
-    df = spark.read.parquet(path_of(data_dir, name))
-    return widen(df) if name in FACT_TABLES else df
-
-
-def widen(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than the cluster has cores.
-
-    A small table stored as one file is read by one task; row-wise heavy
-    work on it (JSON encoding) would then use one core. Scans of large
-    tables already have many partitions and are returned unchanged, so no
-    shuffle is added where it is not needed.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """The table ``name`` as a plain scan."""
+    return spark.read.parquet(path_of(data_dir, name))
 
 
 def distinct_events(nav: DataFrame, columns: list[str] | None = None, where=None) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickforge.config import DEFAULT_BASE_TIME, preset_config
 from clickforge.operators import delivery as DL
 from clickforge.operators.envelope import encode_events, generate_events
-from clickforge.session import work_path
+from clickforge.session import path_exists, work_path
 from clickforge.sources import tables
 from clickforge.sources.tables import KEYS, RUN_KEYS
 from clickforge.sources.users import user_label
@@ -128,21 +128,16 @@ FROM d GROUP BY ALL
 
 # ---------------------------------------------------------------- dedupe
 
-LATENESS = "3 days"
+def stream_dedup_nav_events(spark: SparkSession, data_dir: str, out: str | None = None,
+                            checkpoint: str | None = None) -> DataFrame:
+    """Store each navigation event of the event stream once, however late it or its copies arrive.
 
-
-def stream_dedup_nav_events(spark: SparkSession, data_dir: str, lateness: str = LATENESS,
-                            out: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Drop repeated navigation events from the event stream within a lateness bound.
-
-    A key's first row passes; copies arriving while the watermark on
-    ``received_at`` (latest arrival minus ``lateness``) has not passed it
-    are dropped, and its state is then released, so state stays bounded.
-    The file sink commits each micro-batch exactly once.
+    The keys seen are kept in the state store (on disk with RocksDB), without
+    a watermark: one would also drop late events that were never seen. The
+    file sink commits each micro-batch exactly once.
     """
     out, checkpoint = _paths(spark, "nav_events_stream_dedup", out, checkpoint)
-    src = read_stream(spark, data_dir, "nav_events")
-    deduped = src.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(RUN_KEYS)
+    deduped = read_stream(spark, data_dir, "nav_events").dropDuplicates(RUN_KEYS)
     q = (deduped.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
          .outputMode("append").trigger(availableNow=True).start())
     run_until_caught_up(q)
@@ -154,6 +149,9 @@ def stream_dedup_nav_events(spark: SparkSession, data_dir: str, lateness: str =
 def _deliver_batch(out: str, transport: Callable, clock: str, headers: DL.Headers,
                    runs: DataFrame | None, delay_ms: int, lanes: int) -> Callable:
     def deliver(batch: DataFrame, batch_id: int) -> None:
+        folder = os.path.join(out, f"batch={batch_id}")
+        if path_exists(batch.sparkSession, os.path.join(folder, "_SUCCESS")):
+            return  # replayed after its receipts were stored
         if runs is not None:
             rows = batch.join(runs, "run_id", "left")
             rows = rows.withColumn("lanes", F.coalesce("lanes", F.lit(lanes))) \
@@ -162,7 +160,7 @@ def _deliver_batch(out: str, transport: Callable, clock: str, headers: DL.Header
             rows = batch.withColumn("lanes", F.lit(lanes)).withColumn("delay_ms", F.lit(delay_ms))
         planned = DL.assign_lanes(rows, F.col("lanes"))
         sent = DL.deliver(planned, transport, F.col("delay_ms"), F.col("lanes"), headers=headers, clock=clock)
-        sent.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
+        sent.write.mode("overwrite").parquet(folder)
 
     return deliver
 
@@ -180,8 +178,8 @@ def start_delivery(stream: DataFrame, out: str, checkpoint: str,
     a copy arriving in a later batch, or after a restart, is never sent
     again; each lookup costs the same however many receipts are stored.
     Each micro-batch plans lanes in key order within the batch, sends with
-    its run's pacing and stores its receipts in its own folder (rewritten
-    whole if the batch is replayed).
+    its run's pacing and stores its receipts in its own folder. A batch that
+    is replayed after its receipts were stored sends nothing.
     """
     deduped = stream.dropDuplicates(["outbox_id"])
     writer = (deduped.writeStream.foreachBatch(_deliver_batch(out, transport, clock, headers, runs, delay_ms, lanes))
@@ -205,18 +203,20 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 def deliver_stream_query(spark: SparkSession, data_dir: str, out: str, checkpoint: str,
                          transport: Callable = DL.FakeTransportFactory(), clock: str = "real",
-                         max_files: int | None = None) -> StreamingQuery:
+                         max_files: int | None = None, headers: DL.Headers = DL.Headers()) -> StreamingQuery:
     """Start delivering the stored outbox as a stream, each run with its own pacing."""
     src = read_stream(spark, data_dir, "outbox", max_files)
     runs = tables.read(spark, data_dir, "delivery_runs").select("run_id", "lanes", "delay_ms")
-    return start_delivery(src, out, checkpoint, transport, runs=runs, clock=clock, available_now=True)
+    return start_delivery(src, out, checkpoint, transport, headers, runs=runs, clock=clock, available_now=True)
 
 
 def deliver_stream(spark: SparkSession, data_dir: str, out: str | None = None, checkpoint: str | None = None,
-                   transport: Callable = DL.FakeTransportFactory(), clock: str = "real") -> DataFrame:
+                   transport: Callable = DL.FakeTransportFactory(), clock: str = "real",
+                   headers: DL.Headers = DL.Headers()) -> DataFrame:
     """Send every distinct outbox event once from the outbox stream; returns stored receipts."""
     out, checkpoint = _paths(spark, "stream_receipts", out, checkpoint)
-    run_until_caught_up(deliver_stream_query(spark, data_dir, out, checkpoint, transport, clock))
+    run_until_caught_up(deliver_stream_query(spark, data_dir, out, checkpoint, transport, clock,
+                                              headers=headers))
     stored = spark.read.parquet(out)
     return stored.select("outbox_id", "run_id", *KEYS, "eventId", "status", "message", "transport_error")
 

@@ -95,6 +95,8 @@ class _StubAdapter(requests.adapters.BaseAdapter):
 
 
 class StubHttpFactory(DL.HttpTransportFactory):
+    needs_secret = False  # it answers in-process
+
     def __call__(self, url=None, timeout_ms=None):
         session = requests.Session()
         session.mount("http://", _StubAdapter())
