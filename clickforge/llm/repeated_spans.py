@@ -35,14 +35,6 @@ from clickforge.llm.fingerprints import (
 ROWS_AT_ONCE = 512
 
 
-@dataclass(frozen=True)
-class Spans:
-    """``window``: words in a row that must be repeated; ``node``: words of a k-mer."""
-
-    window: int = 35
-    node: int = 8
-
-
 def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
@@ -53,11 +45,41 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield whole.slice(at, ROWS_AT_ONCE)
 
 
-def _kept(data: np.ndarray, begin: np.ndarray, end: np.ndarray, keep: np.ndarray) -> str:
-    """SHA-256 of the kept words joined by one space."""
-    raw = data.tobytes()
-    return hashlib.sha256(b" ".join(
-        [raw[s:e] for s, e in zip(begin[keep].tolist(), end[keep].tolist())])).hexdigest()
+class Words:
+    """The words of a batch of texts; what is kept is joined by one space."""
+
+    def __init__(self, texts: pa.Array):
+        self.units, self.offsets = word_hashes(texts)
+        data, where = text_bytes(texts)
+        self.begin, self.end, _ = word_spans(data, where)
+        self.raw = data.tobytes()
+
+    def digest(self, k: int, keep: np.ndarray | slice = slice(None)) -> str:
+        """SHA-256 of the kept units of text ``k``."""
+        own = slice(self.offsets[k], self.offsets[k + 1])
+        return hashlib.sha256(b" ".join([self.raw[s:e] for s, e in zip(
+            self.begin[own][keep].tolist(), self.end[own][keep].tolist())])).hexdigest()
+
+
+class Bytes:
+    """The UTF-8 bytes of a batch of texts."""
+
+    def __init__(self, texts: pa.Array):
+        self.data, self.offsets = text_bytes(texts)
+        self.units = mixed(np.arange(256, dtype=np.uint64), 7)[self.data]
+
+    def digest(self, k: int, keep: np.ndarray | slice = slice(None)) -> str:
+        """SHA-256 of the kept units of text ``k``."""
+        return hashlib.sha256(self.data[self.offsets[k] : self.offsets[k + 1]][keep].tobytes()).hexdigest()
+
+
+@dataclass(frozen=True)
+class Spans:
+    """``window``: units in a row that must be repeated; ``node``: units of a k-mer."""
+
+    window: int = 35
+    node: int = 8
+    unit: type = Words
 
 
 def _graph(texts: DataFrame, spans: Spans) -> DataFrame:
@@ -69,11 +91,9 @@ def _graph(texts: DataFrame, spans: Spans) -> DataFrame:
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _batches(batches):
-            units, offsets = word_hashes(batch.column(1))
-            data, where = text_bytes(batch.column(1))
-            begin, end, _ = word_spans(data, where)
-            whole = [_kept(data, begin[a:b], end[a:b], slice(None))
-                     for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+            read = spans.unit(batch.column(1))
+            units, offsets = read.units, read.offsets
+            whole = [read.digest(k) for k in range(batch.num_rows)]
             at = anchors(units, offsets, spans.node, spans.window)
             text = np.searchsorted(offsets, at, "right") - 1
             ends = np.searchsorted(at, offsets)
@@ -89,9 +109,9 @@ def _graph(texts: DataFrame, spans: Spans) -> DataFrame:
                 [batch.column(0), pa.array(np.diff(offsets)), pa.array(whole),
                  _lists((at - offsets[text]).astype(np.int32), ends),
                  *(_lists(x.view(np.int64), ends) for x in (node, before, after))],
-                names=["digest", "n_words", "whole_sha256", "at", "node", "before", "after"])
+                names=["digest", "n_units", "whole_sha256", "at", "node", "before", "after"])
 
-    return texts.mapInArrow(build, "digest binary, n_words long, whole_sha256 string, at array<int>,"
+    return texts.mapInArrow(build, "digest binary, n_units long, whole_sha256 string, at array<int>,"
                                    " node array<long>, before array<long>, after array<long>")
 
 
@@ -104,7 +124,8 @@ def _ends(texts: DataFrame, spans: Spans) -> DataFrame:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _batches(batches):
-            units, offsets = word_hashes(batch.column(1))
+            read = spans.unit(batch.column(1))
+            units, offsets = read.units, read.offsets
             columns = ([], [], [])
             for k in range(batch.num_rows):
                 words = units[offsets[k] : offsets[k + 1]]
@@ -142,16 +163,14 @@ def _ends(texts: DataFrame, spans: Spans) -> DataFrame:
 
 
 def _cut(texts: DataFrame, spans: Spans) -> DataFrame:
-    """``digest, n_removed, kept_sha256`` from certain spans and repeated windows of each text."""
+    """``digest, n_removed, n_spans, kept_sha256`` from certain spans and repeated windows of each text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _batches(batches):
-            data, where = text_bytes(batch.column(1))
-            begin, end, offsets = word_spans(data, where)
-            removed, kept = [], []
+            read = spans.unit(batch.column(1))
+            removed, runs, kept = [], [], []
             for k in range(batch.num_rows):
-                a, b = int(offsets[k]), int(offsets[k + 1])
-                step = np.zeros(b - a + 1, np.int64)
+                step = np.zeros(int(read.offsets[k + 1] - read.offsets[k]) + 1, np.int64)
                 sure = np.array(batch.column(2)[k].values, np.int64)
                 found = batch.column(3)[k].values
                 place = np.array(found if found is not None else [], np.int64)
@@ -161,19 +180,23 @@ def _cut(texts: DataFrame, spans: Spans) -> DataFrame:
                 np.add.at(step, place + spans.window, -1)
                 keep = np.cumsum(step[:-1]) == 0
                 removed.append(int((~keep).sum()))
-                kept.append(_kept(data, begin[a:b], end[a:b], keep))
+                runs.append(int((~keep & np.r_[True, keep[:-1]]).sum()))
+                kept.append(read.digest(k, keep))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                names=["digest", "n_removed", "kept_sha256"])
+                [batch.column(0), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()),
+                 pa.array(kept, pa.string())],
+                names=["digest", "n_removed", "n_spans", "kept_sha256"])
 
     return texts.select("digest", "content", "sure", "found").mapInArrow(
-        cut, "digest binary, n_removed long, kept_sha256 string")
+        cut, "digest binary, n_removed long, n_spans long, kept_sha256 string")
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                     spans: Spans = Spans()) -> DataFrame:
-    """``id_col, n_words, n_removed, kept_sha256`` for every row of ``docs``.
+    """``id_col, n_units, n_removed, n_spans, kept_sha256`` for every row of ``docs``.
 
+    Units are words, or bytes with ``Spans(unit=Bytes)``; ``n_spans`` counts the
+    removed runs.
     Null and empty texts have no words; texts shorter than a window lose
     nothing. Repeated rows are copies of each other, so from a window's length
     on they are removed as a whole. An empty table gives an empty result.
@@ -200,11 +223,12 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     found = windows.join(again, "window").groupBy("digest").agg(F.collect_list("place").alias("found"))
     cut = _cut(ends.drop("place", "window").join(found, "digest", "left").where(
         "size(sure) > 0 or found is not null"), spans)
-    verdict = once.select("digest", "copies", "n_words", "whole_sha256").join(cut, "digest", "left")
-    all_gone = (F.col("copies") > 1) & (F.col("n_words") >= spans.window)
+    verdict = once.select("digest", "copies", "n_units", "whole_sha256").join(cut, "digest", "left")
+    all_gone = (F.col("copies") > 1) & (F.col("n_units") >= spans.window)
     return rows.select(id_col, "digest").join(verdict, "digest").select(
-        id_col, "n_words",
-        F.when(all_gone, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
+        id_col, "n_units",
+        F.when(all_gone, F.col("n_units")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
+        F.when(all_gone, F.lit(1)).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
         F.when(all_gone, F.sha2(F.lit(""), 256)).otherwise(
             F.coalesce("kept_sha256", "whole_sha256")).alias("kept_sha256"),
     )
@@ -212,4 +236,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the word spans that repeat across the corpus."""
-    return without_repeats(documents(spark, data_dir))
+    return without_repeats(documents(spark, data_dir)).withColumnRenamed("n_units", "n_words").drop("n_spans")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the strings of 400 bytes that repeat across the corpus."""
+    return without_repeats(documents(spark, data_dir), spans=Spans(400, 32, Bytes)).withColumnRenamed(
+        "n_units", "n_bytes")
