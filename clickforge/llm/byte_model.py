@@ -11,9 +11,10 @@ is scored by their mixture: the kinds' shares times the probability that each
 gives to the whole text. The kind of a text that is scored is never read.
 
 A word's code lengths therefore depend on the word alone. They are worked out once
-for each distinct word of the corpus and joined to the texts, together with the
-word's training count. Frequent words, of which there can only be so many, are
-joined by broadcast, so no task has to gather all uses of one word.
+for each distinct word of the corpus and joined to the texts by the word's 64-bit
+fingerprint, together with its training count. Frequent words, of which there can
+only be so many, are looked up in a broadcast table and summed where the text is
+read, so only rare words are shuffled and no task gathers all uses of one word.
 """
 
 from __future__ import annotations
@@ -27,12 +28,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickforge.llm.corpus import documents, stored, word_list
-from clickforge.llm.fingerprints import text_bytes
+from clickforge.llm.corpus import documents, stored
+from clickforge.llm.fingerprints import lower_case, span_hashes, text_bytes, word_spans
 from clickforge.llm.language import held_out
 
-ROWS_AT_ONCE = 20_000
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+WORDS_AT_ONCE = 20_000
+TEXTS_AT_ONCE = 512
 END = "\n"  # stands for the end of a text; no word can hold a line feed
 STOP = 32  # ends a word; no word can hold a space
 
@@ -48,7 +49,91 @@ class Trie:
     order: int = 6
     kinds: int = 7
     nodes: int = 4_000_000
-    frequent: int = 100_000
+    frequent: int = 400_000
+
+
+@dataclass
+class Tokens:
+    """The lower-cased words of a batch of texts and then the end of each text.
+
+    ``key`` is a token's fingerprint, ``text`` the row of its text, ``begin`` and
+    ``end`` its place in ``data``.
+    """
+
+    data: bytes
+    begin: np.ndarray
+    end: np.ndarray
+    key: np.ndarray
+    text: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Tokens:
+        data, offsets = text_bytes(texts)
+        data = np.append(lower_case(data), np.uint8(ord(END)))
+        begin, end, words = word_spans(data[:-1], offsets)
+        each = np.arange(len(texts))
+        begin = np.append(begin, np.full(len(texts), len(data) - 1))
+        end = np.append(end, np.full(len(texts), len(data)))
+        return cls(data.tobytes(), begin, end, span_hashes(data, begin, end),
+                   np.append(np.repeat(each, np.diff(words)), each))
+
+
+def _slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for at in range(0, whole.num_rows, rows):
+            yield whole.slice(at, rows)
+
+
+def count_words(rows: DataFrame, kinds: int) -> DataFrame:
+    """``key, word, c, uses, counts`` of each distinct word of ``rows`` (``kind, content``).
+
+    ``counts`` are its training uses by kind, ``c`` their sum; a ``kind`` of ``kinds``
+    marks texts that are not learned from.
+    """
+    names = [f"c{k}" for k in range(kinds + 1)]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches, TEXTS_AT_ONCE):
+            found = Tokens.of(batch.column(1))
+            key, first, which = np.unique(found.key, return_index=True, return_inverse=True)
+            kind = batch.column(0).to_numpy()[found.text]
+            n = np.bincount(which * (kinds + 1) + kind, minlength=len(key) * (kinds + 1)).reshape(len(key), -1)
+            words = [found.data[s:e] for s, e in zip(found.begin[first].tolist(), found.end[first].tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key.view(np.int64)), pa.array(words, pa.binary()).cast(pa.string()),
+                 *(pa.array(np.ascontiguousarray(x), pa.int64()) for x in n.T)], names=["key", "word", *names])
+
+    schema = ", ".join(["key long", "word string", *(f"{c} long" for c in names)])
+    each = rows.select("kind", "content").mapInArrow(count, schema).groupBy("key", "word").agg(
+        *[F.sum(c).alias(c) for c in names])
+    c = sum((F.col(c) for c in names[:-1]), F.lit(0))
+    return each.select("key", "word", c.alias("c"), (c + F.col(names[-1])).alias("uses"),
+                       F.array(*names[:-1]).alias("counts"))
+
+
+def _summed(rows: DataFrame, keys: np.ndarray, values: np.ndarray) -> DataFrame:
+    """Per row of ``rows`` its token count, the sums of the ``values`` of its words that are in
+    ``keys`` (sorted), and the fingerprints of all its other words."""
+    shared = rows.sparkSession.sparkContext.broadcast((keys, values))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, values = shared.value
+        for batch in _slices(batches, TEXTS_AT_ONCE):
+            found, n = Tokens.of(batch.column(3)), batch.num_rows
+            at, known = _found(keys, found.key)
+            sums = np.stack([np.bincount(found.text[known], column[at[known]], n) for column in values], axis=1)
+            text, rare = found.text[~known], found.key[~known]
+            rare = rare[np.argsort(text, kind="stable")]
+            ends = np.append(0, np.cumsum(np.bincount(text, minlength=n)))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array(np.bincount(found.text, minlength=n), pa.int64()),
+                 pa.FixedSizeListArray.from_arrays(sums.ravel(), len(values)).cast(pa.list_(pa.float64())),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rare.view(np.int64)))],
+                names=["row", "id", "learned", "n_tokens", "sums", "rare"])
+
+    id_type = rows.schema["id"].dataType.simpleString()
+    return rows.select("row", "id", "learned", "content").mapInArrow(
+        add, f"row long, id {id_type}, learned boolean, n_tokens long, sums array<double>, rare array<long>")
 
 
 def _paths(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,23 +159,25 @@ def count_paths(words: DataFrame, kinds: int, trie: Trie) -> DataFrame:
     """``kind, path, n`` over all training words (``word`` and ``counts`` by kind)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
-                batch = whole.slice(at, ROWS_AT_ONCE)
-                counts = batch.column(1).flatten().to_numpy().reshape(-1, kinds)
-                for kind in range(kinds):
-                    used = np.flatnonzero(counts[:, kind])
-                    path, row = _paths(batch.column(0).take(pa.array(used)), trie.order)
-                    found, where = np.unique(path, return_inverse=True)
-                    n = np.bincount(where, weights=counts[used, kind][row], minlength=len(found))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(found), kind, np.int32)), pa.array(found.view(np.int64)),
-                         pa.array(n.astype(np.int64))], names=["kind", "path", "n"])
+        for batch in _slices(batches, WORDS_AT_ONCE):
+            counts = batch.column(1).flatten().to_numpy().reshape(-1, kinds)
+            for kind in range(kinds):
+                used = np.flatnonzero(counts[:, kind])
+                path, row = _paths(batch.column(0).take(pa.array(used)), trie.order)
+                found, where = np.unique(path, return_inverse=True)
+                n = np.bincount(where, weights=counts[used, kind][row], minlength=len(found))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(found), kind, np.int32)), pa.array(found.view(np.int64)),
+                     pa.array(n.astype(np.int64))], names=["kind", "path", "n"])
 
     each = words.select("word", "counts").mapInArrow(count, "kind int, path long, n long")
     return each.groupBy("kind", "path").agg(F.sum("n").alias("n"))
 
 
+def _unsigned(keys: pd.Series) -> np.ndarray:
+    return keys.to_numpy(np.int64).view(np.uint64)
+
+
 @dataclass
 class Level:
     """The paths of one depth: their log10 probability, and what an escape from a context costs."""
@@ -127,24 +214,27 @@ def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, (keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool))
 
 
-def word_scores(words: pa.Array, levels: list[Level]) -> np.ndarray:
-    """The log10 probability of each word, its end included."""
-    path, row = _paths(words, len(levels) - 1)
+def word_scores(words: pa.Array, tries: list[list[Level]]) -> np.ndarray:
+    """The log10 probability of each word, its end included, under each trie."""
+    path, row = _paths(words, len(tries[0]) - 1)
     path, where = np.unique(path, return_inverse=True)
-    score, left = np.zeros(len(path)), np.arange(len(path))
-    for depth in range(len(levels) - 1, -1, -1):
-        level, wanted = levels[depth], path[left] & np.uint64((1 << 8 * (depth + 1)) - 1)
-        at, known = _found(level.path, wanted)
-        score[left[known]] += level.logp[at[known]]
-        left, wanted = left[~known], wanted[~known]
-        at, seen = _found(level.context, wanted >> np.uint64(8))
-        score[left[seen]] += level.escape[at[seen]]
-    score[left] += np.log10(1 / 256)
-    return np.bincount(row, weights=score[where], minlength=len(words))
+    columns = []
+    for levels in tries:
+        score, left = np.zeros(len(path)), np.arange(len(path))
+        for depth in range(len(levels) - 1, -1, -1):
+            level, wanted = levels[depth], path[left] & np.uint64((1 << 8 * (depth + 1)) - 1)
+            at, known = _found(level.path, wanted)
+            score[left[known]] += level.logp[at[known]]
+            left, wanted = left[~known], wanted[~known]
+            at, seen = _found(level.context, wanted >> np.uint64(8))
+            score[left[seen]] += level.escape[at[seen]]
+        score[left] += np.log10(1 / 256)
+        columns.append(np.bincount(row, weights=score[where], minlength=len(words)))
+    return np.stack(columns, axis=1)
 
 
 def _scored(words: DataFrame, tries: list[list[Level]], n: np.ndarray, v: np.ndarray) -> DataFrame:
-    """Each word's log10 probability by kind, as ``logp``, beside ``word, c, uses``.
+    """Each word's log10 probability by kind, as ``logp``, beside ``key, c, uses``.
 
     The words of a kind (``n`` uses of ``v`` words) are the trie's longest
     context: a known word has its share of their uses, and the chance of an
@@ -153,25 +243,18 @@ def _scored(words: DataFrame, tries: list[list[Level]], n: np.ndarray, v: np.nda
     shared = words.sparkSession.sparkContext.broadcast(tries)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
-                batch = whole.slice(at, ROWS_AT_ONCE)
-                spelled = np.stack([word_scores(batch.column(0), trie) for trie in shared.value], axis=1)
-                counts = batch.column(3).flatten().to_numpy().reshape(spelled.shape)
-                escaped = spelled + np.log10((v + 1) / (n + v + 1))
-                whole = np.log10(np.maximum(counts, 1e-300) / (n + v + 1))
-                found = np.logaddexp(whole * np.log(10), escaped * np.log(10)) / np.log(10)
-                each = pa.FixedSizeListArray.from_arrays(found.ravel(), found.shape[1])
-                yield pa.RecordBatch.from_arrays([*batch.columns[:3], each.cast(pa.list_(pa.float64()))],
-                                                 names=["word", "c", "uses", "logp"])
-
-    return words.select("word", "c", "uses", "counts").mapInArrow(
-        score, "word string, c long, uses long, logp array<double>")
+        for batch in _slices(batches, WORDS_AT_ONCE):
+            spelled = word_scores(batch.column(3), shared.value)
+            counts = batch.column(4).flatten().to_numpy().reshape(spelled.shape)
+            escaped = spelled + np.log10((v + 1) / (n + v + 1))
+            whole = np.log10(np.maximum(counts, 1e-300) / (n + v + 1))
+            found = np.logaddexp(whole * np.log(10), escaped * np.log(10)) / np.log(10)
+            each = pa.FixedSizeListArray.from_arrays(found.ravel(), found.shape[1])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], each.cast(pa.list_(pa.float64()))],
+                                             names=["key", "c", "uses", "logp"])
 
-
-def lowered(word: Column) -> Column:
-    """A word with A-Z in lower case. Most words have no capital and are passed on as they are."""
-    return F.when(F.lower(word) == word, word).otherwise(F.translate(word, UPPER, UPPER.lower()))
+    return words.select("key", "c", "uses", "word", "counts").mapInArrow(
+        score, "key long, c long, uses long, logp array<double>")
 
 
 def text_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text: str = "text",
@@ -192,17 +275,11 @@ def text_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text: st
     names = [r["kind"] for r in shares]
     number = F.coalesce(F.array_position(F.array(*map(F.lit, names)).cast("array<string>"), label) - 1, F.lit(0))
     number = F.when(number < 0, len(names)).otherwise(number)
-    rows = docs.select(
-        F.col(id_col).alias("id"), learned.alias("learned"), F.when(learned, number).alias("kind"),
-        F.xxhash64(id_col, F.length(text), text).alias("row"),
-        F.concat(word_list(F.col(text)), F.array(F.lit(END))).alias("words"))
     kinds = len(names) + 1
-    used = rows.select("row", "kind", F.explode("words").alias("word")).withColumn(
-        "word", lowered(F.col("word")))
-    words = stored(used.groupBy("word").agg(
-        F.count("kind").alias("c"), F.count("*").alias("uses"),
-        *[F.count_if(F.col("kind") == k).alias(f"c{k}") for k in range(kinds)],
-    ).select("word", "c", "uses", F.array(*[f"c{k}" for k in range(kinds)]).alias("counts")), "words")
+    rows = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), learned.alias("learned"),
+        F.when(learned, number).otherwise(kinds).cast("int").alias("kind"), F.col(text).alias("content"))
+    words = stored(count_words(rows, kinds), "words")
     ends = words.where(F.col("word") == END).select("counts").first()
     share = [(x + 0.5) / (sum(ends["counts"]) + 0.5 * kinds) for x in ends["counts"]] if ends else [1.0] * kinds
     total = words.agg(F.sum("c").alias("n"), F.count_if(F.col("c") > 0).alias("v"), F.sum("uses").alias("uses"),
@@ -217,31 +294,24 @@ def text_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text: st
         own = paths[paths["kind"] == k]
         tries.append(build_trie(own["path"].to_numpy(np.int64).view(np.uint64), own["n"].to_numpy(float), trie.order))
     n, v = total["n"] or 0, total["v"] or 0
+    added = ["known", "base", *[f"p{k}" for k in range(kinds)]]
     scored = stored(_scored(words, tries, uses, known).select(
-        "word", "uses", (F.col("c") > 0).cast("long").alias("known"),
+        "key", "uses", (F.col("c") > 0).cast("double").alias("known"),
         F.log10((F.col("c") + 0.1) / (n + 0.1 * (v + 1))).alias("base"),
         *[F.col("logp")[k].alias(f"p{k}") for k in range(kinds)]), "word-scores")
 
     common = (total["uses"] or 0) / trie.frequent
-    frequent = F.broadcast(scored.where(F.col("uses") > common).drop("uses"))
-    rare = scored.where(F.col("uses") <= common).drop("uses")
-    added = ["known", "base", *[f"p{k}" for k in range(kinds)]]
-    sums = [F.count("*").alias("n_tokens"), F.count_if(F.col("word") == END).alias("ends"),
-            *[F.sum(c).alias(c) for c in added]]
-    used = used.select("row", "word")
-    by_row = used.join(frequent, "word").groupBy("row").agg(*sums).unionByName(
-        used.join(frequent.select("word"), "word", "left_anti").join(rare, "word").groupBy("row").agg(*sums))
-    # rows repeated with their id add up; each of them has one end
-    by_row = by_row.groupBy("row").agg(*[F.sum(c).alias(c) for c in ["n_tokens", "ends", *added]])
-    each = [F.col(f"p{k}") / F.col("ends") + float(np.log10(share[k])) for k in range(kinds)]
+    frequent: pd.DataFrame = scored.where(F.col("uses") > common).toPandas().sort_values("key", key=_unsigned)
+    summed = stored(_summed(rows, _unsigned(frequent["key"]), frequent[added].to_numpy(float).T), "sums")
+    rare = summed.select("row", F.explode("rare").alias("key")).join(
+        scored.where(F.col("uses") <= common), "key").groupBy("row").agg(*[F.sum(c).alias(c) for c in added])
+    sums = {c: F.col("sums")[k] + F.coalesce(c, F.lit(0.0)) for k, c in enumerate(added)}
+    each = [sums[f"p{k}"] + float(np.log10(share[k])) for k in range(kinds)]
     best = F.greatest(*each, *each[:1])
     mixture = best + F.log10(sum((F.pow(F.lit(10.0), x - best) for x in each), F.lit(0.0)))
-    return rows.select("id", "learned", "row").join(by_row, "row").select(
-        F.col("id").alias(id_col), "learned",
-        (F.col("n_tokens") / F.col("ends")).cast("long").alias("n_tokens"),
-        (F.col("known") / F.col("ends")).cast("long").alias("n_known"),
-        F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("base") / F.col("ends")).alias("base_score"), mixture.alias("score"))
+    return summed.drop("rare").join(rare, "row", "left").select(
+        F.col("id").alias(id_col), "learned", "n_tokens", F.round(sums["known"]).cast("long").alias("n_known"),
+        F.lit(n).cast("long").alias("train_tokens"), sums["base"].alias("base_score"), mixture.alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,16 +56,25 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return begin, np.flatnonzero(ends) + 1, np.searchsorted(begin, offsets)
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
+def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A fingerprint of each string of bytes ``data[begin:end]``."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)), out=total[1:])
+    return mixed((total[end] - total[begin]) * powers(_INVERSE, len(data))[begin])
+
+
 def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A fingerprint per word of all texts and the word offsets of each text."""
     data, offsets = text_bytes(texts)
     begin, end, words = word_spans(data, offsets)
     if not len(begin):
         return np.zeros(0, np.uint64), words
-    value = (_LOWER[data] if lower else data).astype(np.uint64) + np.uint64(1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(value * powers(_BASE, len(data)), out=total[1:])
-    return mixed((total[end] - total[begin]) * powers(_INVERSE, len(data))[begin]), words
+    return span_hashes(lower_case(data) if lower else data, begin, end), words
 
 
 def run_hashes(words: np.ndarray, length: int, salt: int = 1) -> np.ndarray:
