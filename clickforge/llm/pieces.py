@@ -16,16 +16,19 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, count
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickforge.llm.corpus import documents
+from clickforge.llm.fingerprints import text_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
 ROWS_AT_ONCE = 256
@@ -47,9 +50,12 @@ class Vocabulary:
     unknown: float
 
     def __post_init__(self) -> None:
-        self.starts = {piece[:k] for piece in self.edges for k in range(1, len(piece) + 1)}
+        # what a string costs as a piece; the start of a longer piece is not one yet
+        self.steps = {piece[:k]: NONE for piece in self.edges for k in range(1, len(piece) + 1)}
+        self.steps |= {piece: score for piece, (_, score) in self.edges.items()}
+        self.decoded = pa.array(self.bytes_of, pa.binary())
         self.chunks = _chunk_pattern(self.edges)
-        self.known: dict[str, tuple[tuple[int, ...], float, float]] = {}
+        self.known: dict[str, tuple[bytes, float, float]] = {}
 
 
 def _chunk_pattern(pieces: Iterable[str]) -> re.Pattern:
@@ -105,7 +111,7 @@ def _into(chunk: str, at: int, vocabulary: Vocabulary) -> Iterator[tuple[int, fl
 
 def best_scores(chunk: str, vocabulary: Vocabulary) -> tuple[list[float], list[float], list[int]]:
     """Forward Viterbi: per position its best score, its second-best and where the best came from."""
-    edges, starts, size = vocabulary.edges, vocabulary.starts, len(chunk)
+    edges, step, size = vocabulary.edges, vocabulary.steps.get, len(chunk)
     best = [0.0] + [NONE] * size
     second = [NONE] * (size + 1)
     came = [0] * (size + 1)
@@ -118,20 +124,24 @@ def best_scores(chunk: str, vocabulary: Vocabulary) -> tuple[list[float], list[f
             elif score > second[i + 1]:
                 second[i + 1] = score
         for j in range(i + 1, size + 1):
-            piece = chunk[i:j]
-            if piece not in starts:
+            cost = step(chunk[i:j])
+            if cost is None:
                 break
-            if piece in edges:
-                score = so_far + edges[piece][1]
-                if score > best[j]:
-                    second[j], best[j], came[j] = best[j], score, i
-                elif score > second[j]:
-                    second[j] = score
+            score = so_far + cost
+            if score > best[j]:
+                second[j], best[j], came[j] = best[j], score, i
+            elif score > second[j]:
+                second[j] = score
     return best, second, came
 
 
-def best_path(chunk: str, vocabulary: Vocabulary) -> tuple[tuple[int, ...], float, float]:
-    """The ids of the best segmentation, its score and how much less the second-best has.
+def _packed(path: Iterable[tuple[int, ...]]) -> bytes:
+    """Ids as 32-bit integers, so that paths are joined as bytes."""
+    return array("i", chain.from_iterable(path)).tobytes()
+
+
+def best_path(chunk: str, vocabulary: Vocabulary) -> tuple[bytes, float, float]:
+    """The packed ids of the best segmentation, its score and how much less the second-best has.
 
     The second-best path leaves the best one at a single position, so the
     smallest loss over the positions of the best path is its distance.
@@ -144,7 +154,7 @@ def best_path(chunk: str, vocabulary: Vocabulary) -> tuple[tuple[int, ...], floa
         path.append((edge[0],) if edge else tuple(vocabulary.byte_ids[b] for b in chunk[start].encode()))
         gap = min(gap, best[at] - second[at])
         at = start
-    return tuple(chain.from_iterable(reversed(path))), best[-1], gap
+    return _packed(reversed(path)), best[-1], gap
 
 
 def best_paths(chunk: str, vocabulary: Vocabulary, n: int) -> list[tuple[float, tuple[int, ...]]]:
@@ -163,7 +173,7 @@ def best_paths(chunk: str, vocabulary: Vocabulary, n: int) -> list[tuple[float,
     return found
 
 
-def encode(text: str | None, vocabulary: Vocabulary, n: int) -> list[tuple[float, list[int]]]:
+def encode(text: str | None, vocabulary: Vocabulary, n: int) -> list[tuple[float, np.ndarray]]:
     """The ``n`` best segmentations of a whole text; none for a null or empty text."""
     if not text:
         return []
@@ -189,14 +199,15 @@ def encode(text: str | None, vocabulary: Vocabulary, n: int) -> list[tuple[float
     for cost, made in changes:
         path = ids.copy() if made else ids
         for at, other in made.items():
-            path[at] = other
-        out.append((top - cost, list(chain.from_iterable(path))))
+            path[at] = _packed([other])
+        out.append((top - cost, np.frombuffer(b"".join(path), np.int32)))
     return out
 
 
-def decode(ids: list[int], vocabulary: Vocabulary) -> str:
+def decode(ids: np.ndarray, vocabulary: Vocabulary) -> str:
     """The text of a list of ids, without the space that encoding puts first."""
-    return b"".join(map(vocabulary.bytes_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    data, _ = text_bytes(vocabulary.decoded.take(pa.array(ids, pa.int32())))
+    return data.tobytes().decode("utf-8", "replace")[1:]
 
 
 def segmented(docs: DataFrame, vocabulary: Vocabulary, n: int = 2, text: str = "text") -> DataFrame:
@@ -223,12 +234,12 @@ def segmented(docs: DataFrame, vocabulary: Vocabulary, n: int = 2, text: str = "
                     found = encode(body, vocabulary, n)
                     for score, path in found:
                         scores.append(score)
-                        ids.append(pa.array(path, pa.int32()))
+                        ids.append(path)
                         ends.append(ends[-1] + len(path))
                     paths.append(len(scores))
                     tokens.append(len(found[0][1]) if found else 0)
                     same.append(not found or decode(found[0][1], vocabulary) == body)
-                flat = pa.concat_arrays(ids) if ids else pa.array([], pa.int32())
+                flat = pa.array(np.concatenate(ids) if ids else [], pa.int32())
                 each = pa.StructArray.from_arrays(
                     [pa.array(scores, pa.float64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)],
                     names=["score", "ids"])
