@@ -35,11 +35,11 @@ from clickforge.llm.fingerprints import (
 ROWS_AT_ONCE = 512
 
 
-def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+def lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
 
-def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for at in range(0, whole.num_rows, ROWS_AT_ONCE):
             yield whole.slice(at, ROWS_AT_ONCE)
@@ -61,25 +61,17 @@ class Words:
             self.begin[own][keep].tolist(), self.end[own][keep].tolist())])).hexdigest()
 
 
-class Bytes:
-    """The UTF-8 bytes of a batch of texts."""
-
-    def __init__(self, texts: pa.Array):
-        self.data, self.offsets = text_bytes(texts)
-        self.units = mixed(np.arange(256, dtype=np.uint64), 7)[self.data]
-
-    def digest(self, k: int, keep: np.ndarray | slice = slice(None)) -> str:
-        """SHA-256 of the kept units of text ``k``."""
-        return hashlib.sha256(self.data[self.offsets[k] : self.offsets[k + 1]][keep].tobytes()).hexdigest()
-
-
 @dataclass(frozen=True)
 class Spans:
-    """``window``: units in a row that must be repeated; ``node``: units of a k-mer."""
+    """``window``: units in a row that must be repeated; ``node``: units of a k-mer.
+
+    A node with more than ``crowd`` occurrences is too common to be one group.
+    """
 
     window: int = 35
     node: int = 8
     unit: type = Words
+    crowd: int = 2000
 
 
 def _graph(texts: DataFrame, spans: Spans) -> DataFrame:
@@ -90,7 +82,7 @@ def _graph(texts: DataFrame, spans: Spans) -> DataFrame:
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _batches(batches):
+        for batch in small_batches(batches):
             read = spans.unit(batch.column(1))
             units, offsets = read.units, read.offsets
             whole = [read.digest(k) for k in range(batch.num_rows)]
@@ -107,66 +99,75 @@ def _graph(texts: DataFrame, spans: Spans) -> DataFrame:
                 before[inside + 1] = edge[inside]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.diff(offsets)), pa.array(whole),
-                 _lists((at - offsets[text]).astype(np.int32), ends),
-                 *(_lists(x.view(np.int64), ends) for x in (node, before, after))],
+                 lists((at - offsets[text]).astype(np.int32), ends),
+                 *(lists(x.view(np.int64), ends) for x in (node, before, after))],
                 names=["digest", "n_units", "whole_sha256", "at", "node", "before", "after"])
 
     return texts.mapInArrow(build, "digest binary, n_units long, whole_sha256 string, at array<int>,"
                                    " node array<long>, before array<long>, after array<long>")
 
 
+def open_windows(units: np.ndarray, at: np.ndarray, marks: pa.StructArray,
+                 spans: Spans) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Certain spans of one text, which windows are still open, and each window's smallest node.
+
+    A mark is ``(number of the anchor, enters by one edge, leaves by one edge,
+    crowded)`` of each repeated node.
+    """
+    number = np.array(marks.field(0), np.int64)
+    state = np.zeros((3, len(at)), bool)
+    state[0, number] = True
+    state[1, number] = np.array(marks.field(1).to_pylist(), bool)
+    state[2, number] = np.array(marks.field(2).to_pylist(), bool)
+    # only a window whose smallest node is repeated can be repeated
+    value = np.full((2, len(units) - spans.node + 1), -1, np.int64).view(np.uint64)
+    value[0, at] = range_hashes(units, at, at + spans.node) | np.uint64(1)
+    value[1, at[state[0]]] = value[0, at[state[0]]]
+    least, repeated = (slide(v, spans.window - spans.node + 1, np.minimum) for v in value)
+    open_ = least == repeated
+    joined = state[0, :-1] & state[0, 1:] & state[2, :-1] & state[1, 1:]
+    first = np.flatnonzero(state[0] & ~np.r_[False, joined])
+    last = np.flatnonzero(state[0] & ~np.r_[joined, False])
+    long = at[last] + spans.node - at[first] >= spans.window
+    sure = np.stack([at[first][long], at[last][long] + spans.node], 1)
+    for a, b in sure.tolist():
+        open_[a : b - spans.window + 1] = False
+    return sure, open_, least
+
+
 def _ends(texts: DataFrame, spans: Spans) -> DataFrame:
     """Split each text's repeats into certain spans and windows that must be counted.
 
-    Reads ``digest, content, at, marks``; a mark is ``(number of the anchor,
-    enters by one edge, leaves by one edge)`` of each repeated node.
+    Reads ``digest, content, at, marks``.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _batches(batches):
+        for batch in small_batches(batches):
             read = spans.unit(batch.column(1))
             units, offsets = read.units, read.offsets
             columns = ([], [], [])
             for k in range(batch.num_rows):
                 words = units[offsets[k] : offsets[k + 1]]
                 at = np.array(batch.column(2)[k].values, np.int64)
-                marks = batch.column(3)[k].values
-                number = np.array(marks.field(0), np.int64)
-                state = np.zeros((3, len(at)), bool)
-                state[0, number] = True
-                state[1, number] = np.array(marks.field(1).to_pylist(), bool)
-                state[2, number] = np.array(marks.field(2).to_pylist(), bool)
-                # only a window whose smallest node is repeated can be repeated
-                value = np.full((2, len(words) - spans.node + 1), -1, np.int64).view(np.uint64)
-                value[0, at] = range_hashes(words, at, at + spans.node) | np.uint64(1)
-                value[1, at[state[0]]] = value[0, at[state[0]]]
-                least, repeated = (slide(v, spans.window - spans.node + 1, np.minimum) for v in value)
-                open_ = least == repeated
-                joined = state[0, :-1] & state[0, 1:] & state[2, :-1] & state[1, 1:]
-                first = np.flatnonzero(state[0] & ~np.r_[False, joined])
-                last = np.flatnonzero(state[0] & ~np.r_[joined, False])
-                long = at[last] + spans.node - at[first] >= spans.window
-                sure = np.stack([at[first][long], at[last][long] + spans.node], 1)
-                for a, b in sure.tolist():
-                    open_[a : b - spans.window + 1] = False
+                sure, open_, _ = open_windows(words, at, batch.column(3)[k].values, spans)
                 place = np.flatnonzero(open_)
                 columns[0].append(sure.ravel().astype(np.int32))
                 columns[1].append(place.astype(np.int32))
                 columns[2].append(range_hashes(words, place, place + spans.window).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1),
-                 *(_lists(np.concatenate(c), np.cumsum([0, *map(len, c)])) for c in columns)],
+                 *(lists(np.concatenate(c), np.cumsum([0, *map(len, c)])) for c in columns)],
                 names=["digest", "content", "sure", "place", "window"])
 
     return texts.select("digest", "content", "at", "marks").mapInArrow(
         split, "digest binary, content string, sure array<int>, place array<int>, window array<long>")
 
 
-def _cut(texts: DataFrame, spans: Spans) -> DataFrame:
+def cut_spans(texts: DataFrame, spans: Spans) -> DataFrame:
     """``digest, n_removed, n_spans, kept_sha256`` from certain spans and repeated windows of each text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _batches(batches):
+        for batch in small_batches(batches):
             read = spans.unit(batch.column(1))
             removed, runs, kept = [], [], []
             for k in range(batch.num_rows):
@@ -191,16 +192,9 @@ def _cut(texts: DataFrame, spans: Spans) -> DataFrame:
         cut, "digest binary, n_removed long, n_spans long, kept_sha256 string")
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
-                    spans: Spans = Spans()) -> DataFrame:
-    """``id_col, n_units, n_removed, n_spans, kept_sha256`` for every row of ``docs``.
-
-    Units are words, or bytes with ``Spans(unit=Bytes)``; ``n_spans`` counts the
-    removed runs.
-    Null and empty texts have no words; texts shorter than a window lose
-    nothing. Repeated rows are copies of each other, so from a window's length
-    on they are removed as a whole. An empty table gives an empty result.
-    """
+def repeated_texts(docs: DataFrame, id_col: str, text: str,
+                   spans: Spans) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All rows with their digest, the graph per distinct text, and the texts that hold repeated nodes."""
     content = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(id_col), content.alias("content"), F.unhex(F.md5(content)).alias("digest"))
     graph = _graph(rows.select("digest", "content"), spans)
@@ -212,17 +206,16 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     nodes = occurrences.groupBy("node").agg(
         F.count("*").alias("n"),
         (F.min("before") == F.max("before")).alias("enters"),
-        (F.min("after") == F.max("after")).alias("leaves")).where("n > 1")
+        (F.min("after") == F.max("after")).alias("leaves"),
+        (F.count("*") > spans.crowd).alias("crowded")).where("n > 1")
     marks = occurrences.select("digest", "number", "node").join(nodes, "node").groupBy("digest").agg(
-        F.collect_list(F.struct("number", "enters", "leaves")).alias("marks"))
+        F.collect_list(F.struct("number", "enters", "leaves", "crowded")).alias("marks"))
     shared = once.select("digest", "at").join(marks, "digest")
-    texts = rows.groupBy("digest").agg(F.first("content").alias("content")).join(shared, "digest")
-    ends = stored(_ends(texts, spans), "ends")
-    windows = ends.select("digest", F.explode(F.arrays_zip("place", "window"))).select("digest", "col.*")
-    again = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
-    found = windows.join(again, "window").groupBy("digest").agg(F.collect_list("place").alias("found"))
-    cut = _cut(ends.drop("place", "window").join(found, "digest", "left").where(
-        "size(sure) > 0 or found is not null"), spans)
+    return rows, once, rows.groupBy("digest").agg(F.first("content").alias("content")).join(shared, "digest")
+
+
+def verdicts(rows: DataFrame, once: DataFrame, cut: DataFrame, id_col: str, spans: Spans) -> DataFrame:
+    """What every row loses, from what each distinct text loses."""
     verdict = once.select("digest", "copies", "n_units", "whole_sha256").join(cut, "digest", "left")
     all_gone = (F.col("copies") > 1) & (F.col("n_units") >= spans.window)
     return rows.select(id_col, "digest").join(verdict, "digest").select(
@@ -234,12 +227,25 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     )
 
 
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
+                    spans: Spans = Spans()) -> DataFrame:
+    """``id_col, n_units, n_removed, n_spans, kept_sha256`` for every row of ``docs``.
+
+    ``n_spans`` counts the removed runs.
+    Null and empty texts have no words; texts shorter than a window lose
+    nothing. Repeated rows are copies of each other, so from a window's length
+    on they are removed as a whole. An empty table gives an empty result.
+    """
+    rows, once, texts = repeated_texts(docs, id_col, text, spans)
+    ends = stored(_ends(texts, spans), "ends")
+    windows = ends.select("digest", F.explode(F.arrays_zip("place", "window"))).select("digest", "col.*")
+    again = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
+    found = windows.join(again, "window").groupBy("digest").agg(F.collect_list("place").alias("found"))
+    cut = cut_spans(ends.drop("place", "window").join(found, "digest", "left").where(
+        "size(sure) > 0 or found is not null"), spans)
+    return verdicts(rows, once, cut, id_col, spans)
+
+
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the word spans that repeat across the corpus."""
     return without_repeats(documents(spark, data_dir)).withColumnRenamed("n_units", "n_words").drop("n_spans")
-
-
-def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the strings of 400 bytes that repeat across the corpus."""
-    return without_repeats(documents(spark, data_dir), spans=Spans(400, 32, Bytes)).withColumnRenamed(
-        "n_units", "n_bytes")

@@ -15,7 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickforge.llm import (
-    byte_model, chat_format, exact_copies, host_quality, language, mixture, near_copies, pieces, repeated_spans,
+    byte_model, chat_format, exact_copies, host_quality, language, mixture, near_copies, pieces, repeated_bytes,
+    repeated_spans,
 )
 from clickforge.llm.components import components
 
@@ -169,20 +170,42 @@ def _brute_repeats(units, window, join):
     return out
 
 
-def test_repeated_spans_of_words_and_bytes(spark, empty):
+def test_repeated_spans(spark, empty):
     texts = {i: t for i, t in enumerate(TEXTS) if i != 10}
     frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     words = {i: WORD.findall(t or "") for i, t in texts.items()}
     got = repeated_spans.without_repeats(frame)
     assert {r.doc_id: (r.n_units, r.n_removed, r.kept_sha256) for r in got.collect()} == _brute_repeats(
         words, 35, lambda kept: " ".join(kept).encode())
-    data = {i: (t or "").encode() for i, t in texts.items()}
-    how = repeated_spans.Spans(100, 16, repeated_spans.Bytes)
-    got = repeated_spans.without_repeats(frame, spans=how)
-    assert {r.doc_id: (r.n_units, r.n_removed, r.kept_sha256) for r in got.collect()} == _brute_repeats(data, 100, bytes)
     assert repeated_spans.without_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("crowd", [1, 5, 2000])
+def test_repeated_bytes(spark, empty, crowd):
+    draw = random.Random(5)
+    passages = [invented(40, k) for k in range(6)]
+    mixed = ["".join(draw.choice(passages)[draw.randrange(50) : draw.randrange(90, 240)] for _ in range(6))
+             for _ in range(60)]
+    texts = dict(enumerate([t for t in TEXTS if t is None or len(t) < 5000] + mixed + ["ab" * 300, "é" * 90]))
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    how = repeated_bytes.Spans(100, 16, repeated_bytes.Bytes, crowd)
+    got = repeated_bytes.without_repeated_bytes(frame, spans=how)
+    assert {r.doc_id: (r.n_units, r.n_removed, r.kept_sha256) for r in got.collect()} == _brute_repeats(
+        {i: (t or "").encode() for i, t in texts.items()}, 100, bytes)
+    assert repeated_bytes.without_repeated_bytes(empty).count() == 0
+
+
+def test_deep_shallow_sorts_and_measures_shared_prefixes():
+    draw = random.Random(6)
+    for _ in range(300):
+        strings = [bytes(draw.choices(b"ab", k=draw.randrange(12))) for _ in range(draw.randrange(1, 40))]
+        got = repeated_bytes.deep_shallow(strings, shallow=draw.randrange(4))
+        assert sorted(k for k, _ in got) == list(range(len(strings)))
+        assert [strings[k] for k, _ in got] == sorted(strings)
+        for (a, _), (b, shared) in itertools.pairwise(got):
+            assert shared == len(os.path.commonprefix([strings[a], strings[b]]))
+
+
 def test_chat_keeps_only_maximal_conversations(spark):
     turns = [("user", "hi"), ("assistant", "hello <|im_end|>"), ("user", None)]
     rows = [(conv, k, *turns[k]) for conv, n in ((1, 1), (2, 2), (3, 3), (4, 3)) for k in range(n)]
