@@ -15,8 +15,8 @@ windows hold the same anchor at the same place.
    before the anchor too, are repeats.
 
 A node in more than ``Spans.crowd`` places is not sent to one task. Its windows are
-fingerprinted and counted instead, which gives the same verdict and spreads over
-all tasks.
+fingerprinted and counted instead, in blocks of up to ``BLOCK`` neighbours where
+whole blocks repeat. This gives the same verdict and spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ from clickforge.llm.repeated_spans import (
 )
 
 SHALLOW = 12
+BLOCK = 16
 
 
 class Bytes:
@@ -173,7 +174,7 @@ def _ends(texts: DataFrame, spans: Spans) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             read = spans.unit(batch.column(1))
-            columns, places, ends = ([], [], []), [], [0]
+            sure_spans, starts, sizes, hashes, places, ends = [], [], [], [], [], [0]
             for k in range(batch.num_rows):
                 own = slice(read.offsets[k], read.offsets[k + 1])
                 units, raw = read.units[own], read.data[own].tobytes()
@@ -189,10 +190,14 @@ def _ends(texts: DataFrame, spans: Spans) -> DataFrame:
                     anchor[wrong] += 1
                 crowded = np.zeros(len(at), bool)
                 crowded[np.array(marks.field(0), np.int64)] = np.array(marks.field(3).to_pylist(), bool)
-                single = start[crowded[anchor]]
-                columns[0].append(sure.ravel().astype(np.int32))
-                columns[1].append(single.astype(np.int32))
-                columns[2].append(range_hashes(units, single, single + spans.window).view(np.int64))
+                sure_spans.append(sure.ravel().astype(np.int32))
+                # equal windows stand at equal distances from their anchor, so equal texts form equal blocks
+                single, near = start[crowded[anchor]], at[anchor[crowded[anchor]]]
+                new = np.diff(single, prepend=-2) != 1
+                new |= (np.diff(near, prepend=-1) != 0) | (np.diff((single - near) // BLOCK, prepend=1) != 0)
+                starts.append(single[new].astype(np.int32))
+                sizes.append(np.diff(np.flatnonzero(np.r_[new, True])))
+                hashes.append(range_hashes(units, single, single + spans.window).view(np.int64))
                 used, first = np.unique(anchor, return_index=True)
                 last = np.r_[first[1:], len(anchor)] - 1
                 for a, s, e in zip(used.tolist(), start[first].tolist(), start[last].tolist()):
@@ -201,17 +206,41 @@ def _ends(texts: DataFrame, spans: Spans) -> DataFrame:
                         places.append({"node": int(node[a].view(np.int64)), "at": p, "before": raw[s:p][::-1],
                                        "after": raw[p + spans.node : e + spans.window]})
                 ends.append(len(places))
+            blocks = np.cumsum([0, *map(len, starts)])
+            windows = lists(np.concatenate(hashes), np.cumsum(np.r_[0, np.concatenate(sizes)]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1),
-                 *(lists(np.concatenate(c), np.cumsum([0, *map(len, c)])) for c in columns),
+                 lists(np.concatenate(sure_spans), np.cumsum([0, *map(len, sure_spans)])),
+                 lists(np.concatenate(starts), blocks),
+                 pa.ListArray.from_arrays(pa.array(blocks, pa.int32()), windows),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(places, _PLACE))],
-                names=["digest", "content", "sure", "single", "window", "places"])
+                names=["digest", "content", "sure", "start", "windows", "places"])
 
     return texts.select("digest", "content", "at", "marks").mapInArrow(
-        split, "digest binary, content string, sure array<int>, single array<int>, window array<long>,"
+        split, "digest binary, content string, sure array<int>, start array<int>, windows array<array<long>>,"
                " places array<struct<node: long, at: int, before: binary, after: binary>>")
 
 
+def _counted_repeats(blocks: DataFrame, spans: Spans) -> DataFrame:
+    """``digest, start, end`` of repeated windows, from blocks ``digest, start, windows`` of neighbours.
+
+    The first and last window of a block cover its whole text. Blocks that repeat
+    are settled as one; their windows are counted once for all.
+    """
+    blocks = blocks.withColumn("block", F.xxhash64(
+        F.element_at("windows", 1), F.element_at("windows", -1), F.size("windows")))
+    groups = blocks.groupBy("block").agg(
+        F.count("*").alias("n"), F.first(F.struct("digest", "start", "windows")).alias("one"))
+    whole = blocks.join(groups.where("n > 1").select("block"), "block").select(
+        "digest", "start", (F.col("start") + F.size("windows") - 1 + spans.window).alias("end"))
+    each = groups.select("n", "one.digest", "one.start", F.posexplode("one.windows").alias("k", "window"))
+    again = each.groupBy("window").agg(F.sum("n").alias("times")).where("times > 1").select("window")
+    start = F.col("start") + F.col("k")
+    single = each.where("n = 1").join(again, "window").select(
+        "digest", start.alias("start"), (start + spans.window).alias("end"))
+    return whole.unionByName(single)
+
+
 def _sorted_repeats(places: DataFrame, spans: Spans) -> DataFrame:
     """``digest, start, end`` of the repeats around each place, sorting the suffixes of one node at a time."""
 
@@ -261,10 +290,8 @@ def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text: str =
     rows, once, texts = repeated_texts(docs, id_col, text, spans)
     ends = stored(_ends(texts, spans), "byte-ends")
     sorted_ = _sorted_repeats(ends.select("digest", F.explode("places")).select("digest", "col.*"), spans)
-    windows = ends.select("digest", F.explode(F.arrays_zip("single", "window"))).select("digest", "col.*")
-    again = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
-    counted = windows.join(again, "window").select(
-        "digest", F.col("single").alias("start"), (F.col("single") + spans.window).alias("end"))
+    blocks = ends.select("digest", F.explode(F.arrays_zip("start", "windows"))).select("digest", "col.*")
+    counted = _counted_repeats(blocks, spans)
     more = sorted_.unionByName(counted).groupBy("digest").agg(
         F.flatten(F.collect_list(F.array("start", "end"))).alias("more"))
     cut = cut_spans(ends.select("digest", "content", "sure").join(more, "digest", "left").select(
