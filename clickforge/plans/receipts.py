@@ -10,15 +10,20 @@ one map-side-combined aggregation rather than a sort per key.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickforge.functions import utc_floor
 from clickforge.operators.delivery import RETRYABLE_STATUSES, delivery_report as fold_report
+from clickforge.plans.buckets import bucket_count, overwrite_buckets
 from clickforge.session import cut_lineage, path_exists, work_path
 from clickforge.sources import tables
 from clickforge.sources.tables import KEYS, RUN_KEYS, distinct_by
 
+#: Receipts per bucket of the state table when it is created.
+RECEIPTS_PER_BUCKET = 1_000_000
 RECEIPT_FIELDS = ["event_id", "attempt", "sent_at", "status", "message", "transport_error"]
 
 
@@ -77,26 +82,25 @@ def merge_latest(current: DataFrame | None, new_receipts: DataFrame) -> DataFram
 
 
 def latest_receipt_per_event(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
-    """Merge the receipts into a current-state table partitioned by run; returns it.
+    """Merge the receipts into a current-state table bucketed by run; returns it.
 
-    Only the runs that the incoming receipts touch are read back and
-    rewritten (dynamic partition overwrite), so a feed of recent receipts
-    rewrites recent runs, not the whole history. Replaying the same
-    receipts changes nothing.
+    Only the buckets of runs that the incoming receipts touch are read back
+    and rewritten (dynamic partition overwrite), so a feed of recent receipts
+    leaves most of the history alone. Replaying the same receipts changes
+    nothing.
     """
-    path = state or work_path(spark, "delivery_state")
+    target = state or work_path(spark, "delivery_state")
+    path = os.path.join(target, "rows")
     incoming = tables.read(spark, data_dir, "delivery_receipts")
+    buckets = bucket_count(spark, target, incoming, RECEIPTS_PER_BUCKET)
+    bucket = F.pmod(F.xxhash64("run_id"), F.lit(buckets)).cast("int").alias("bucket")
     current = None
     if path_exists(spark, path):
-        stored = spark.read.parquet(path)
-        hit = incoming.select("run_id").distinct()
-        current = stored.join(hit, "run_id", "left_semi")
-    merged = merge_latest(current, incoming)
-    if current is not None:
-        merged = cut_lineage(merged)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
-    out = spark.read.parquet(path).withColumn("run_id", F.col("run_id").cast("bigint"))
-    return out.select(*RUN_KEYS, *RECEIPT_FIELDS, "n_receipts")
+        hit = incoming.select(bucket).distinct()
+        current = spark.read.parquet(path).join(hit, "bucket", "left_semi").drop("bucket")
+    merged = merge_latest(current, incoming).select("*", bucket)
+    overwrite_buckets(merged if current is None else cut_lineage(merged), path)
+    return spark.read.parquet(path).select(*RUN_KEYS, *RECEIPT_FIELDS, "n_receipts")
 
 
 _LATEST_SQL = """

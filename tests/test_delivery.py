@@ -1,6 +1,7 @@
 """Delivery through the in-process collector and a stubbed HTTP adapter."""
 
 import json
+import time
 
 import pytest
 import requests
@@ -67,13 +68,23 @@ def test_resume_on_odd_tables(spark):
 
 def test_batch_delivery_with_report(spark):
     d = sf_dir("sf0.01")
-    got = P.batch_delivery_with_report(spark, d)
+    got = P.rehearse_batch_delivery(spark, d)
     assert_same(got, P.BATCH_DELIVERY_WITH_REPORT_SQL, d, json_cols=("report",))
     row = got.first()
     results = json.loads(row.report)["results"]
     assert set(results[0]) == {"eventId", "status", "message"}
 
 
+def test_batch_delivery_pauses_for_real(spark, tmp_path):
+    # made-up table: two users, so that the run stays short
+    spark.sql("SELECT 1L AS user_id UNION ALL SELECT 2L").write.parquet(str(tmp_path / "app_users.parquet"))
+    spark.read.parquet(f"{sf_dir('sf0.01')}/run_presets.parquet").where("preset = 'small'") \
+        .withColumn("pause_ms", F.lit(20).cast("int")).write.parquet(str(tmp_path / "run_presets.parquet"))
+    begin = time.monotonic()
+    n_events = P.batch_delivery_with_report(spark, str(tmp_path)).first().n_events
+    assert n_events > 10 and time.monotonic() - begin >= 0.02 * n_events
+
+
 class _StubAdapter(requests.adapters.BaseAdapter):
     """Answers every request in-process and records the headers it saw."""
 

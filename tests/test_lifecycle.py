@@ -118,3 +118,30 @@ def test_incremental_resumes_from_stored_watermark(spark):
     assert everyone == n_users
     # the stored watermark is the latest update seen, so nothing changed after it
     assert L.incremental_event_generation(spark, d, watermark=None, target=target).count() == 0
+
+
+def test_merged_tables_keep_their_bucket_count(spark):
+    d = sf_dir("odd")
+    for job in (L.incremental_event_generation, L.upsert_app_users):
+        target = work_path(spark, "bucket-test")
+        before = job(spark, d, target=target, buckets=3).count()
+        assert job(spark, d, target=target).count() == before
+        with pytest.raises(ValueError, match="3 buckets"):
+            job(spark, d, target=target, buckets=4)
+
+
+def test_reassigned_ids_of_odd_events(spark, tmp_path):
+    # made-up events: shared ids, no id, no run; run 1 has one hex digit, so 16 ids
+    def write(n):
+        rows = [(1, 1, 1, k, "event-0") for k in range(n)] + [(None, 1, 1, k, None if k else "x") for k in range(3)]
+        keys = "run_id long, user_id long, session_no long, nav_id long"
+        spark.createDataFrame(rows, f"{keys}, event_id string").write.parquet(str(tmp_path / str(n) / "nav_events.parquet"))
+        spark.createDataFrame([(1, 1)], "run_id long, id_width int").write.parquet(
+            str(tmp_path / str(n) / "delivery_runs.parquet"))
+        return str(tmp_path / str(n))
+
+    got = L.reassign_colliding_event_ids(spark, write(12)).collect()
+    assert len(got) == 15 == len({(r.run_id, r.event_id) for r in got})
+    assert sorted(r.nav_id for r in got if not r.changed) == [0, 0]
+    with pytest.raises(ValueError, match="run 1 has more events"):
+        L.reassign_colliding_event_ids(spark, write(17))

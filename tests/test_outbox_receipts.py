@@ -86,6 +86,7 @@ def test_latest_receipt_state_merges_in_place(spark):
     state = work_path(spark, "state-test")
     first = R.latest_receipt_per_event(spark, d, state=state)
     assert_same(first, R.LATEST_RECEIPT_PER_EVENT_SQL, d)
+    assert len(first.inputFiles()) <= 2  # as much data needs, whatever the number of runs and tasks
     again = R.latest_receipt_per_event(spark, d, state=state)
     assert_same(again, R.LATEST_RECEIPT_PER_EVENT_SQL, d)
 
