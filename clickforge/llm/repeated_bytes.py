@@ -15,8 +15,8 @@ windows hold the same anchor at the same place.
    before the anchor too, are repeats.
 
 A node in more than ``Spans.crowd`` places is not sent to one task. Its windows are
-fingerprinted and counted instead, in blocks of up to ``BLOCK`` neighbours where
-whole blocks repeat. This gives the same verdict and spreads over all tasks.
+fingerprinted and counted instead, in blocks of neighbours that are split only
+where they do not repeat. This gives the same verdict and spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from __future__ import annotations
 import hashlib
 from bisect import bisect
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -38,7 +39,7 @@ from clickforge.llm.repeated_spans import (
 )
 
 SHALLOW = 12
-BLOCK = 16
+BLOCKS = (512, 64, 8, 1)
 
 
 class Bytes:
@@ -174,7 +175,7 @@ def _ends(texts: DataFrame, spans: Spans) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             read = spans.unit(batch.column(1))
-            sure_spans, starts, sizes, hashes, places, ends = [], [], [], [], [], [0]
+            sure_spans, starts, offsets, sizes, hashes, places, ends = [], [], [], [], [], [], [0]
             for k in range(batch.num_rows):
                 own = slice(read.offsets[k], read.offsets[k + 1])
                 units, raw = read.units[own], read.data[own].tobytes()
@@ -191,11 +192,10 @@ def _ends(texts: DataFrame, spans: Spans) -> DataFrame:
                 crowded = np.zeros(len(at), bool)
                 crowded[np.array(marks.field(0), np.int64)] = np.array(marks.field(3).to_pylist(), bool)
                 sure_spans.append(sure.ravel().astype(np.int32))
-                # equal windows stand at equal distances from their anchor, so equal texts form equal blocks
                 single, near = start[crowded[anchor]], at[anchor[crowded[anchor]]]
-                new = np.diff(single, prepend=-2) != 1
-                new |= (np.diff(near, prepend=-1) != 0) | (np.diff((single - near) // BLOCK, prepend=1) != 0)
+                new = (np.diff(single, prepend=-2) != 1) | (np.diff(near, prepend=-1) != 0)
                 starts.append(single[new].astype(np.int32))
+                offsets.append((single - near)[new].astype(np.int32))
                 sizes.append(np.diff(np.flatnonzero(np.r_[new, True])))
                 hashes.append(range_hashes(units, single, single + spans.window).view(np.int64))
                 used, first = np.unique(anchor, return_index=True)
@@ -211,34 +211,42 @@ def _ends(texts: DataFrame, spans: Spans) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1),
                  lists(np.concatenate(sure_spans), np.cumsum([0, *map(len, sure_spans)])),
-                 lists(np.concatenate(starts), blocks),
+                 lists(np.concatenate(starts), blocks), lists(np.concatenate(offsets), blocks),
                  pa.ListArray.from_arrays(pa.array(blocks, pa.int32()), windows),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(places, _PLACE))],
-                names=["digest", "content", "sure", "start", "windows", "places"])
+                names=["digest", "content", "sure", "start", "offset", "windows", "places"])
 
     return texts.select("digest", "content", "at", "marks").mapInArrow(
-        split, "digest binary, content string, sure array<int>, start array<int>, windows array<array<long>>,"
-               " places array<struct<node: long, at: int, before: binary, after: binary>>")
+        split, "digest binary, content string, sure array<int>, start array<int>, offset array<int>,"
+               " windows array<array<long>>, places array<struct<node: long, at: int, before: binary, after: binary>>")
 
 
 def _counted_repeats(blocks: DataFrame, spans: Spans) -> DataFrame:
-    """``digest, start, end`` of repeated windows, from blocks ``digest, start, windows`` of neighbours.
+    """``digest, start, end`` of repeated windows, from blocks ``digest, start, offset, windows`` of neighbours.
 
-    The first and last window of a block cover its whole text. Blocks that repeat
-    are settled as one; their windows are counted once for all.
+    The first and last window of a block cover its whole text. Blocks that repeat are
+    settled as one and stand for all their copies from then on; what is left is
+    split further. Blocks are split at fixed distances from the anchor (``offset``),
+    where equal windows stand too.
     """
-    blocks = blocks.withColumn("block", F.xxhash64(
-        F.element_at("windows", 1), F.element_at("windows", -1), F.size("windows")))
-    groups = blocks.groupBy("block").agg(
-        F.count("*").alias("n"), F.first(F.struct("digest", "start", "windows")).alias("one"))
-    whole = blocks.join(groups.where("n > 1").select("block"), "block").select(
-        "digest", "start", (F.col("start") + F.size("windows") - 1 + spans.window).alias("end"))
-    each = groups.select("n", "one.digest", "one.start", F.posexplode("one.windows").alias("k", "window"))
-    again = each.groupBy("window").agg(F.sum("n").alias("times")).where("times > 1").select("window")
-    start = F.col("start") + F.col("k")
-    single = each.where("n = 1").join(again, "window").select(
-        "digest", start.alias("start"), (start + spans.window).alias("end"))
-    return whole.unionByName(single)
+    found, rest = [], blocks.withColumn("n", F.lit(1).cast("long"))
+    for size in BLOCKS:
+        last = F.col("offset") + F.size("windows") - 1
+        part = F.sequence(F.floor(F.col("offset") / size), F.floor(last / size))
+        rest = rest.withColumn("part", F.explode(part)).withColumn(
+            "skip", F.greatest(F.col("part") * size - F.col("offset"), F.lit(0)).cast("int"))
+        offset = F.col("offset") + F.col("skip")
+        rest = rest.select(
+            "digest", (F.col("start") + F.col("skip")).alias("start"), offset.alias("offset"),
+            F.slice("windows", F.col("skip") + 1, ((F.col("part") + 1) * size - offset).cast("int")).alias("windows"), "n")
+        rest = rest.withColumn("block", F.xxhash64(
+            F.element_at("windows", 1), F.element_at("windows", -1), F.size("windows")))
+        groups = stored(rest.groupBy("block").agg(
+            F.sum("n").alias("n"), F.first(F.struct("digest", "start", "offset", "windows")).alias("one")), "byte-blocks")
+        found.append(rest.where("n = 1").join(groups.where("n > 1").select("block"), "block").select(
+            "digest", "start", (F.col("start") + F.size("windows") - 1 + spans.window).alias("end")))
+        rest = groups.select("one.*", "n")
+    return reduce(DataFrame.unionByName, found)
 
 
 def _sorted_repeats(places: DataFrame, spans: Spans) -> DataFrame:
@@ -290,7 +298,7 @@ def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text: str =
     rows, once, texts = repeated_texts(docs, id_col, text, spans)
     ends = stored(_ends(texts, spans), "byte-ends")
     sorted_ = _sorted_repeats(ends.select("digest", F.explode("places")).select("digest", "col.*"), spans)
-    blocks = ends.select("digest", F.explode(F.arrays_zip("start", "windows"))).select("digest", "col.*")
+    blocks = ends.select("digest", F.explode(F.arrays_zip("start", "offset", "windows"))).select("digest", "col.*")
     counted = _counted_repeats(blocks, spans)
     more = sorted_.unionByName(counted).groupBy("digest").agg(
         F.flatten(F.collect_list(F.array("start", "end"))).alias("more"))
