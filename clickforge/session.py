@@ -42,6 +42,8 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # a body with a repeated field name is still a JSON object
+        "spark.sql.variant.allowDuplicateKeys": "true",
         # generated tables are wide; cap rows per output file so one task's
         # output becomes several files of a readable size
         "spark.sql.files.maxRecordsPerFile": "2000000",

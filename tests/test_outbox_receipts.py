@@ -113,3 +113,11 @@ def test_preceding_key_by_blocks_matches_one_window(spark):
 def test_send_order_against_sql(spark):
     d = sf_dir("sf0.01")
     assert_same(R.send_order_violations(spark, d, block=2), R.SEND_ORDER_VIOLATIONS_SQL, d)
+
+
+def test_repeated_field_names_are_json(spark):
+    from clickforge.plans.outbox import with_body_reason
+
+    # made-up bodies
+    rows = spark.createDataFrame([('{"a": 1, "a": 2}',), ('{"a": 1} {"a": 2}',)], "body string")
+    assert [r.reason for r in with_body_reason(rows).collect()] == ["missing_section", "not_json"]
