@@ -15,11 +15,15 @@ for each distinct word of the corpus and joined to the texts by the word's 64-bi
 fingerprint, together with its training count. Frequent words, of which there can
 only be so many, are looked up in a broadcast table and summed where the text is
 read, so only rare words are shuffled and no task gathers all uses of one word.
+
+Words are spelled likewise. The code length of a byte depends on its path, the byte
+behind its longest context, and is worked out once for each distinct path, from the
+counts of every context. Frequent paths are broadcast and rare ones joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +37,8 @@ from clickforge.llm.fingerprints import lower_case, span_hashes, text_bytes, wor
 from clickforge.llm.language import held_out
 
 WORDS_AT_ONCE = 20_000
+PATHS_AT_ONCE = 200_000
+NEAR = 3  # bytes; valid UTF-8 has so few strings of this length that all fit in memory
 TEXTS_AT_ONCE = 512
 END = "\n"  # stands for the end of a text; no word can hold a line feed
 STOP = 32  # ends a word; no word can hold a space
@@ -40,11 +46,11 @@ STOP = 32  # ends a word; no word can hold a space
 
 @dataclass(frozen=True)
 class Trie:
-    """``order``: bytes of context, 7 at most. ``nodes`` bounds the trie that is sent
-    to the executors: a path stays if it has at least one ``nodes``-th of all bytes,
-    so there are at most ``nodes`` per depth; rarer ones escape to their shorter
-    context. ``frequent`` bounds the words that are joined by broadcast likewise. The
-    ``kinds`` most frequent kinds get a trie each, all others share one."""
+    """``order``: bytes of context, 7 at most. ``nodes`` bounds the paths that are
+    joined by broadcast: those with more than one ``nodes``-th of the bytes of all
+    distinct words; all others are joined by shuffling. ``frequent`` bounds the words
+    likewise. Neither changes a score. The ``kinds`` most frequent kinds get a trie
+    each, all others share one."""
 
     order: int = 6
     kinds: int = 7
@@ -155,23 +161,26 @@ def _paths(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return path, row
 
 
-def count_paths(words: DataFrame, kinds: int, trie: Trie) -> DataFrame:
-    """``kind, path, n`` over all training words (``word`` and ``counts`` by kind)."""
+def count_paths(words: DataFrame, kinds: int, order: int) -> DataFrame:
+    """``path, words, c0, c1, ...`` of each distinct path of ``words`` (``word`` and ``counts`` by kind).
+
+    ``words`` are its places in distinct words, and the others its training uses by kind.
+    """
+    names = ["words", *(f"c{k}" for k in range(kinds))]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches, WORDS_AT_ONCE):
             counts = batch.column(1).flatten().to_numpy().reshape(-1, kinds)
-            for kind in range(kinds):
-                used = np.flatnonzero(counts[:, kind])
-                path, row = _paths(batch.column(0).take(pa.array(used)), trie.order)
-                found, where = np.unique(path, return_inverse=True)
-                n = np.bincount(where, weights=counts[used, kind][row], minlength=len(found))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(found), kind, np.int32)), pa.array(found.view(np.int64)),
-                     pa.array(n.astype(np.int64))], names=["kind", "path", "n"])
+            path, row = _paths(batch.column(0), order)
+            found, where = np.unique(path, return_inverse=True)
+            n = [np.bincount(where, minlength=len(found)),
+                 *(np.bincount(where, weights=x[row], minlength=len(found)) for x in counts.T)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.view(np.int64)), *(pa.array(x.astype(np.int64)) for x in n)], names=["path", *names])
 
-    each = words.select("word", "counts").mapInArrow(count, "kind int, path long, n long")
-    return each.groupBy("kind", "path").agg(F.sum("n").alias("n"))
+    schema = ", ".join(["path long", *(f"{c} long" for c in names)])
+    return words.select("word", "counts").mapInArrow(count, schema).groupBy("path").agg(
+        *[F.sum(c).alias(c) for c in names])
 
 
 def _unsigned(keys: pd.Series) -> np.ndarray:
@@ -188,10 +197,16 @@ class Level:
     escape: np.ndarray
 
 
-def build_trie(path: np.ndarray, n: np.ndarray, order: int) -> list[Level]:
-    """Turn path counts into probabilities, from the empty context to the longest."""
-    levels: list[Level] = []
-    for depth in range(order + 1):
+def build_trie(path: np.ndarray, n: np.ndarray, order: int, shorter_levels: Sequence[Level] = ()) -> list[Level]:
+    """Turn path counts into probabilities, from the empty context to the longest.
+
+    Given the levels of the shorter contexts, ``path`` need only hold all paths of
+    each longer context that occurs in it.
+    """
+    levels = list(shorter_levels)
+    used = n > 0
+    path, n = path[used], n[used]
+    for depth in range(len(levels), order + 1):
         own, where = np.unique(path & np.uint64((1 << 8 * (depth + 1)) - 1), return_inverse=True)
         count = np.bincount(where, weights=n, minlength=len(own))
         context, of = np.unique(own >> np.uint64(8), return_inverse=True)
@@ -214,37 +229,106 @@ def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, (keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool))
 
 
-def word_scores(words: pa.Array, tries: list[list[Level]]) -> np.ndarray:
-    """The log10 probability of each word, its end included, under each trie."""
-    path, row = _paths(words, len(tries[0]) - 1)
-    path, where = np.unique(path, return_inverse=True)
-    columns = []
-    for levels in tries:
-        score, left = np.zeros(len(path)), np.arange(len(path))
-        for depth in range(len(levels) - 1, -1, -1):
-            level, wanted = levels[depth], path[left] & np.uint64((1 << 8 * (depth + 1)) - 1)
-            at, known = _found(level.path, wanted)
-            score[left[known]] += level.logp[at[known]]
-            left, wanted = left[~known], wanted[~known]
-            at, seen = _found(level.context, wanted >> np.uint64(8))
-            score[left[seen]] += level.escape[at[seen]]
-        score[left] += np.log10(1 / 256)
-        columns.append(np.bincount(row, weights=score[where], minlength=len(words)))
-    return np.stack(columns, axis=1)
-
-
-def _scored(words: DataFrame, tries: list[list[Level]], n: np.ndarray, v: np.ndarray) -> DataFrame:
+def path_scores(path: np.ndarray, levels: list[Level]) -> np.ndarray:
+    """The log10 probability of each path's last byte after the bytes before it."""
+    score, left = np.zeros(len(path)), np.arange(len(path))
+    for depth in range(len(levels) - 1, -1, -1):
+        level, wanted = levels[depth], path[left] & np.uint64((1 << 8 * (depth + 1)) - 1)
+        at, known = _found(level.path, wanted)
+        score[left[known]] += level.logp[at[known]]
+        left, wanted = left[~known], wanted[~known]
+        at, seen = _found(level.context, wanted >> np.uint64(8))
+        score[left[seen]] += level.escape[at[seen]]
+    score[left] += np.log10(1 / 256)
+    return score
+
+
+def _whole_contexts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Tables of about ``rows`` rows that do not part rows with an equal first column; these follow each other."""
+    kept: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        kept.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            table = pa.Table.from_batches(kept)
+            near = table.column(0).to_numpy()
+            end = int(np.count_nonzero(near < near[-1]))
+            if end:
+                yield table.slice(0, end)
+            kept = table.slice(end).to_batches()
+            size -= end
+    if size:
+        yield pa.Table.from_batches(kept)
+
+
+def score_paths(paths: DataFrame, kinds: int, order: int) -> DataFrame:
+    """``path, words, p0, p1, ...``: the log10 probability of each path by kind.
+
+    The levels of contexts under ``NEAR`` bytes are built from the counts of all
+    paths and broadcast. All paths with the same ``NEAR`` bytes of context then
+    meet in one task, which so sees every longer context whole.
+    """
+    names = [f"c{k}" for k in range(kinds)]
+    short: pd.DataFrame = paths.groupBy(F.col("path").bitwiseAND(F.lit((1 << 8 * NEAR) - 1)).alias("path")).agg(
+        *[F.sum(c).alias(c) for c in names]).toPandas()
+    shared = paths.sparkSession.sparkContext.broadcast(
+        [build_trie(_unsigned(short["path"]), short[c].to_numpy(float), min(order, NEAR - 1)) for c in names])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_contexts(batches, PATHS_AT_ONCE):
+            path = table.column(1).to_numpy().view(np.uint64)
+            found = [path_scores(path, build_trie(path, n.to_numpy().astype(float), order, levels))
+                     for n, levels in zip(table.columns[3:], shared.value)]
+            yield from pa.table([*table.columns[1:3], *map(pa.array, found)],
+                                names=["path", "words", *(f"p{k}" for k in range(kinds))]).to_batches()
+
+    near = F.shiftright("path", 8).bitwiseAND(F.lit((1 << 8 * NEAR) - 1))
+    return paths.select(near.alias("near"), "path", "words", *names).repartition("near").sortWithinPartitions(
+        "near").mapInArrow(score, ", ".join(["path long, words long", *(f"p{k} double" for k in range(kinds))]))
+
+
+def _spelled(words: DataFrame, kinds: int, trie: Trie) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The log10 probability by kind of each word's rare paths, as ``key, p0, p1, ...``, and
+    the frequent paths (sorted) with theirs. Words without rare paths are left out."""
+    names = [f"p{k}" for k in range(kinds)]
+    paths = stored(score_paths(stored(count_paths(words, kinds, trie.order), "paths"), kinds, trie.order), "path-scores")
+    common = (paths.agg(F.sum("words")).first()[0] or 0) / trie.nodes
+    frequent: pd.DataFrame = paths.where(F.col("words") > common).drop("words").toPandas().sort_values(
+        "path", key=_unsigned)
+    keys = _unsigned(frequent["path"])
+    shared = words.sparkSession.sparkContext.broadcast(keys)
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches, WORDS_AT_ONCE):
+            path, row = _paths(batch.column(1), trie.order)
+            left = ~_found(shared.value, path)[1]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(row[left])), pa.array(path[left].view(np.int64))], names=["key", "path"])
+
+    each = words.select("key", "word").mapInArrow(rare, "key long, path long").join(
+        paths.where(F.col("words") <= common), "path").groupBy("key").agg(*[F.sum(c).alias(c) for c in names])
+    return each, keys, frequent[names].to_numpy(float).T
+
+
+def _scored(words: DataFrame, kinds: int, trie: Trie, n: np.ndarray, v: np.ndarray) -> DataFrame:
     """Each word's log10 probability by kind, as ``logp``, beside ``key, c, uses``.
 
     The words of a kind (``n`` uses of ``v`` words) are the trie's longest
     context: a known word has its share of their uses, and the chance of an
     escape, ``(v + 1) / (n + v + 1)``, goes to spelling the word in bytes.
     """
-    shared = words.sparkSession.sparkContext.broadcast(tries)
+    rare, keys, values = _spelled(words, kinds, trie)
+    shared = words.sparkSession.sparkContext.broadcast((keys, values))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, values = shared.value
         for batch in _slices(batches, WORDS_AT_ONCE):
-            spelled = word_scores(batch.column(3), shared.value)
+            path, row = _paths(batch.column(3), trie.order)
+            at, known = _found(keys, path)
+            at, row = at[known], row[known]
+            spelled = np.stack([np.bincount(row, x[at], batch.num_rows) + more.to_numpy()
+                                for x, more in zip(values, batch.columns[5:])], axis=1)
             counts = batch.column(4).flatten().to_numpy().reshape(spelled.shape)
             escaped = spelled + np.log10((v + 1) / (n + v + 1))
             whole = np.log10(np.maximum(counts, 1e-300) / (n + v + 1))
@@ -253,7 +337,9 @@ def _scored(words: DataFrame, tries: list[list[Level]], n: np.ndarray, v: np.nda
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], each.cast(pa.list_(pa.float64()))],
                                              names=["key", "c", "uses", "logp"])
 
-    return words.select("key", "c", "uses", "word", "counts").mapInArrow(
+    return words.join(rare, "key", "left").select(
+        "key", "c", "uses", "word", "counts",
+        *[F.coalesce(f"p{k}", F.lit(0.0)).alias(f"p{k}") for k in range(kinds)]).mapInArrow(
         score, "key long, c long, uses long, logp array<double>")
 
 
@@ -283,19 +369,12 @@ def text_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text: st
     ends = words.where(F.col("word") == END).select("counts").first()
     share = [(x + 0.5) / (sum(ends["counts"]) + 0.5 * kinds) for x in ends["counts"]] if ends else [1.0] * kinds
     total = words.agg(F.sum("c").alias("n"), F.count_if(F.col("c") > 0).alias("v"), F.sum("uses").alias("uses"),
-                      F.sum(F.col("c") * (F.octet_length("word") + 1)).alias("bytes"),
                       *[F.sum(F.col("counts")[k]).alias(f"n{k}") for k in range(kinds)],
                       *[F.count_if(F.col("counts")[k] > 0).alias(f"v{k}") for k in range(kinds)]).first()
     uses, known = (np.array([total[f"{x}{k}"] or 0 for k in range(kinds)], float) for x in "nv")
-    least = (total["bytes"] or 0) / trie.nodes
-    paths: pd.DataFrame = count_paths(words, kinds, trie).where(F.col("n") >= least).toPandas()
-    tries = []
-    for k in range(kinds):
-        own = paths[paths["kind"] == k]
-        tries.append(build_trie(own["path"].to_numpy(np.int64).view(np.uint64), own["n"].to_numpy(float), trie.order))
     n, v = total["n"] or 0, total["v"] or 0
     added = ["known", "base", *[f"p{k}" for k in range(kinds)]]
-    scored = stored(_scored(words, tries, uses, known).select(
+    scored = stored(_scored(words, kinds, trie, uses, known).select(
         "key", "uses", (F.col("c") > 0).cast("double").alias("known"),
         F.log10((F.col("c") + 0.1) / (n + 0.1 * (v + 1))).alias("base"),
         *[F.col("logp")[k].alias(f"p{k}") for k in range(kinds)]), "word-scores")

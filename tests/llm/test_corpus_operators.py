@@ -244,6 +244,15 @@ def test_text_scores(spark, docs, empty):
     assert byte_model.text_scores(empty, F.lit(True)).count() == 0
 
 
+def test_rare_bytes_keep_their_counts(spark, docs):
+    def scores(**how):
+        found = byte_model.text_scores(docs, F.col("doc_id") < 6, trie=byte_model.Trie(**how))
+        return {r.doc_id: r.score for r in found.where("doc_id is not null").collect()}
+
+    # however few paths are broadcast, all of them count
+    assert scores(nodes=10) == pytest.approx(scores())
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
