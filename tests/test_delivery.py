@@ -140,6 +140,19 @@ def test_deliver_to_collector_over_stub(spark):
     assert len(rows) == want
 
 
+def test_collector_checks_requests(spark):
+    d = sf_dir("sf0.01")
+    assert_same(P.rehearse_collector_delivery(spark, d, clock="virtual"), P.DELIVER_TO_COLLECTOR_SQL, d)
+    # a made-up collector and secret for the test
+    make = DL.CollectorFactory(frozenset({("https://a.example", "1.0.0", "s3cret")}))
+    right, wrong = (DL.Headers(token=t).base(True) for t in ("s3cret", "other"))
+    assert make("https://a.example", 9000)("é", right, "e3") == (200, "2")
+    assert make("https://a.example", 9000)("é", wrong, "e3") == (403, "rejected")
+    assert make("https://b.example", 9000)("é", right, "e3") == (403, "rejected")
+    with pytest.raises(RuntimeError):
+        DL.Headers(secrets=(("a", "s3cret"),)).token_for("b", make.needs_secret)
+
+
 def test_report_of_no_receipts(spark):
     empty = spark.createDataFrame([], "receipt_id long, run_id long, eventId string, sent_at timestamp, "
                                       "status int, message string")
