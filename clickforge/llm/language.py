@@ -15,7 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickforge.llm.corpus import documents
@@ -124,18 +124,21 @@ def fit(docs: DataFrame, text: str, label: str, how: Training = Training()) -> t
     """Fit the family voters and each family's language voters on labelled rows.
 
     The sample of a language is drawn by a hash of the text, so it is the same
-    on every run; rows without a label or a text are left out.
+    on every run; rows without a label or a text are left out. Copies of a text
+    count once, so they neither crowd out other texts nor other languages.
     """
     known = docs.select(F.col(label).alias("label"), F.col(text).alias("text")).where(
         "label is not null and text is not null")
-    counts = known.groupBy("label").count().limit(how.max_languages + 1).collect()
+    counts = known.select("label", F.xxhash64("text")).distinct().groupBy("label").count().limit(how.max_languages + 1).collect()
     if len(counts) > how.max_languages:
         raise ValueError(f"more than {how.max_languages} languages")
     if not counts:
         return Voters([], np.zeros((0, BUCKETS), np.float32)), {}
     share = F.create_map(*[F.lit(v) for r in counts for v in (r["label"], how.per_language / r["count"])])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("label")] * 1_000_003
-    rows = _profiles(known.where(drawn)).limit(2 * how.per_language * len(counts)).collect()
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text"), "text"))
+    sample = known.where(drawn).distinct().withColumn("place", place).where(F.col("place") <= 2 * how.per_language)
+    rows = _profiles(sample.drop("place")).collect()
     rows.sort(key=lambda r: (r["label"], bytes(r["profile"])))
     family = {lang: name for name, langs in FAMILIES.items() for lang in langs}
     if not rows:

@@ -231,6 +231,13 @@ def test_language_of_held_out_texts(spark, docs, empty):
         "lang_pred <> 'und'").count() == 0
 
 
+def test_language_with_many_copies_is_learned(spark):
+    rows = [(invented(20, i), ["en", "de"][i % 2]) for i in range(20)] + [("viele gleiche Texte", "de")] * 20_000
+    frame = spark.createDataFrame(rows, "text string, lang string")
+    _, voters = language.fit(frame, "text", "lang", language.Training(per_language=50))
+    assert voters["germanic"].labels == ["de", "en"]
+
+
 def test_text_scores(spark, docs, empty):
     got = {r.doc_id: r for r in byte_model.text_scores(docs, F.col("doc_id") < 6).collect()}
     tokens = {i: WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + ["\n"] for i, t in enumerate(TEXTS)}
