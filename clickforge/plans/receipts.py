@@ -56,6 +56,17 @@ def latest_per_key(r: DataFrame) -> DataFrame:
                       "receipt_ids")
 
 
+def delivery_state(r: DataFrame) -> DataFrame:
+    """One row per key: ``last``, its latest receipt, and ``delivered``, whether any was answered with success."""
+    latest = F.max(F.struct("attempt", "sent_at", "receipt_id", "status", "transport_error"))
+    return r.groupBy(*RUN_KEYS).agg(latest.alias("last"), F.max(is_ok(F.col("status"))).alias("delivered"))
+
+
+def may_retry(last: Column, max_attempts: int = 3) -> Column:
+    """Whether a key's latest receipt is a failure worth another attempt."""
+    return is_retryable(last["status"], last["transport_error"]) & (last["attempt"] < max_attempts)
+
+
 def merge_latest(current: DataFrame | None, new_receipts: DataFrame) -> DataFrame:
     """Merge receipts into a current-state table (one row per key).
 

@@ -68,12 +68,24 @@ DOMAIN_RULES = [
     ("longitude", "longitude BETWEEN -180.0 AND 180.0", None),
 ]
 
-_SPARK = {"re": "regexp_like", "size": "size(tags)",
-          "tags_ok": "forall(tags, x -> x IN ('tag1', 'tag2', 'tag3', 'tag4', 'tag5'))",
-          "tags_text": "array_join(tags, ',')"}
-_DUCK = {"re": "regexp_matches", "size": "len(tags)",
-         "tags_ok": "list_bool_and(list_transform(tags, lambda x: x IN ('tag1', 'tag2', 'tag3', 'tag4', 'tag5')))",
-         "tags_text": "array_to_string(tags, ',')"}
+SQL_WORDS = {
+    "spark": {"re": "regexp_like", "size": "size(tags)", "each_tag": "transform(tags, x -> {})",
+              "tags_ok": "forall(tags, x -> x IN ('tag1', 'tag2', 'tag3', 'tag4', 'tag5'))",
+              "tags_text": "array_join(tags, ',')"},
+    "duckdb": {"re": "regexp_matches", "size": "len(tags)", "each_tag": "list_transform(tags, lambda x: {})",
+               "tags_ok": "list_bool_and(list_transform(tags, lambda x: x IN ('tag1', 'tag2', 'tag3', 'tag4', 'tag5')))",
+               "tags_text": "array_to_string(tags, ',')"},
+}
+
+
+def in_domain(rule: str, engine: str = "spark") -> str:
+    """A domain rule as SQL: true if the value is in the domain, false if not, null included."""
+    text = rule.format(**SQL_WORDS[engine])
+    if engine == "spark":  # there $ also matches before a last line feed, \\z only at the very end
+        text = text.replace("$'", r"\\z'")
+    return f"coalesce({text}, false)"
+
+
 _CHECKED = [c for c, _, _ in DOMAIN_RULES]
 
 
@@ -91,10 +103,8 @@ def validate_event_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     x = ev.join(runs, "run_id", "left")
     checks = []
     for col, ok, text in DOMAIN_RULES:
-        value = F.expr(text.format(**_SPARK)) if text else F.col(col).cast("string")
-        # here $ also matches before a last line feed, \\z only at the very end
-        good = F.coalesce(F.expr(ok.format(**_SPARK).replace("$'", r"\\z'")), F.lit(False))
-        checks.append(F.struct(F.lit(col).alias("column_name"), value.alias("value"), good.alias("ok")))
+        value = F.expr(text.format(**SQL_WORDS["spark"])) if text else F.col(col).cast("string")
+        checks.append(F.struct(F.lit(col).alias("column_name"), value.alias("value"), F.expr(in_domain(ok)).alias("ok")))
     unknown = F.array(F.struct(F.lit("run_id").alias("column_name"),
                                F.col("run_id").cast("string").alias("value"), F.lit(False).alias("ok")))
     failing = F.when(F.col("_known").isNull(), unknown).otherwise(
@@ -106,9 +116,9 @@ def validate_event_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def _domains_sql() -> str:
     parts = []
     for col, ok, text in DOMAIN_RULES:
-        value = text.format(**_DUCK) if text else f"CAST({col} AS VARCHAR)"
+        value = text.format(**SQL_WORDS["duckdb"]) if text else f"CAST({col} AS VARCHAR)"
         parts.append(f"SELECT run_id, user_id, session_no, nav_id, '{col}' AS column_name, {value} AS value "
-                     f"FROM x WHERE known AND NOT coalesce({ok.format(**_DUCK)}, false)")
+                     f"FROM x WHERE known AND NOT {in_domain(ok, 'duckdb')}")
     parts.append("SELECT run_id, user_id, session_no, nav_id, 'run_id', CAST(run_id AS VARCHAR) FROM x WHERE NOT known")
     return f"""
 WITH e AS (SELECT DISTINCT run_id, user_id, session_no, nav_id, {', '.join(_CHECKED)} FROM nav_events),

@@ -9,6 +9,7 @@ for local runs and tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -138,6 +139,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies in a folder; none if there is no such folder."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def lasting_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The folder of a stored table that later runs of a job over ``data_dir`` find again."""
+    base = os.path.dirname(work_path(spark, name))
+    return os.path.join(base, "lasting", hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16], name)
+
+
 def ship_package(spark: SparkSession) -> str:
     """Zip this package on the driver and add it to every executor's path.
 

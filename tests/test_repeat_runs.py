@@ -90,6 +90,6 @@ def test_text_after_an_object_is_not_json(spark):
 
 def test_domain_patterns_end_with_the_text(spark):
     rule = dict((c, ok) for c, ok, _ in DOMAIN_RULES)["title"]
-    condition = rule.format(**validation._SPARK).replace("$'", r"\\z'")
+    condition = validation.in_domain(rule)
     rows = spark.createDataFrame([("Title_5",), ("Title_5\n",)], "title string")
     assert [r.title for r in rows.where(condition).collect()] == ["Title_5"]
