@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickforge.config import DEFAULT_BASE_TIME, preset_config
 from clickforge.operators import delivery as DL
 from clickforge.operators.envelope import encode_events, generate_events
-from clickforge.session import path_exists, work_path
+from clickforge.session import folder_names, path_exists, work_path
 from clickforge.sources import tables
 from clickforge.sources.tables import KEYS, RUN_KEYS
 from clickforge.sources.users import user_label
@@ -146,21 +146,35 @@ def stream_dedup_nav_events(spark: SparkSession, data_dir: str, out: str | None
 
 # --------------------------------------------------------------- delivery
 
+#: Beside the receipts, what each batch leaves for the next: one row per lane. Readers skip the folder.
+PROGRESS = "_lanes"
+
+
+def _last_progress(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
+    """Where the batches before this one left each lane."""
+    folder = os.path.join(out, PROGRESS)
+    done = [int(name) for name in folder_names(spark, folder) if int(name) < batch_id]
+    return spark.read.parquet(os.path.join(folder, str(max(done)))) if done else None
+
+
 def _deliver_batch(out: str, transport: Callable, clock: str, headers: DL.Headers,
                    runs: DataFrame | None, delay_ms: int, lanes: int) -> Callable:
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        folder = os.path.join(out, f"batch={batch_id}")
-        if path_exists(batch.sparkSession, os.path.join(folder, "_SUCCESS")):
-            return  # replayed after its receipts were stored
-        if runs is not None:
-            rows = batch.join(runs, "run_id", "left")
-            rows = rows.withColumn("lanes", F.coalesce("lanes", F.lit(lanes))) \
-                .withColumn("delay_ms", F.coalesce("delay_ms", F.lit(delay_ms)))
-        else:
-            rows = batch.withColumn("lanes", F.lit(lanes)).withColumn("delay_ms", F.lit(delay_ms))
-        planned = DL.assign_lanes(rows, F.col("lanes"))
-        sent = DL.deliver(planned, transport, F.col("delay_ms"), F.col("lanes"), headers=headers, clock=clock)
-        sent.write.mode("overwrite").parquet(folder)
+        spark = batch.sparkSession
+        folder, progress = os.path.join(out, f"batch={batch_id}"), os.path.join(out, PROGRESS, str(batch_id))
+        before = _last_progress(spark, out, batch_id)
+        if not path_exists(spark, os.path.join(folder, "_SUCCESS")):  # else replayed after it was sent
+            if runs is not None:
+                rows = batch.join(runs, "run_id", "left")
+                rows = rows.withColumn("lanes", F.coalesce("lanes", F.lit(lanes))) \
+                    .withColumn("delay_ms", F.coalesce("delay_ms", F.lit(delay_ms)))
+            else:
+                rows = batch.withColumn("lanes", F.lit(lanes)).withColumn("delay_ms", F.lit(delay_ms))
+            planned = DL.assign_lanes(rows, F.col("lanes"))
+            DL.deliver(planned, transport, F.col("delay_ms"), F.col("lanes"), headers=headers, clock=clock,
+                       so_far=before).write.mode("overwrite").parquet(folder)
+        if not path_exists(spark, os.path.join(progress, "_SUCCESS")):
+            DL.lane_progress(spark.read.parquet(folder), before).write.mode("overwrite").parquet(progress)
 
     return deliver
 
@@ -178,7 +192,8 @@ def start_delivery(stream: DataFrame, out: str, checkpoint: str,
     a copy arriving in a later batch, or after a restart, is never sent
     again; each lookup costs the same however many receipts are stored.
     Each micro-batch plans lanes in key order within the batch, sends with
-    its run's pacing and stores its receipts in its own folder. A batch that
+    its run's pacing and stores its receipts in its own folder. Each lane's numbers and
+    its pause go on from batch to batch, restarts included. A batch that
     is replayed after its receipts were stored sends nothing.
     """
     deduped = stream.dropDuplicates(["outbox_id"])

@@ -193,3 +193,49 @@ def test_rows_without_run_keep_lane_order_and_pacing(spark):
         assert [(r.user_id, r.session_no, r.nav_id) for r in rs] == sorted((u, s, n) for u, s, n in keys if u % 2 == lane)
         steps = [(b.sent_at - a.sent_at).total_seconds() for a, b in zip(rs, rs[1:])]
         assert steps == [0.02] * (len(rs) - 1)
+
+
+def made_up_outbox(spark, users, per_user, first=0):
+    """Invented outbox rows; every user has as many events as the others."""
+    rows = [(u * 1000 + n, 1, u, 1, n, f"event-{u}{n}a", "{}") for u in users for n in range(first, first + per_user)]
+    return spark.createDataFrame(rows, "outbox_id long, run_id long, user_id long, session_no long, nav_id long, "
+                                       "event_id string, body string")
+
+
+def test_lanes_of_one_partition_are_sent_side_by_side(spark):
+    """Four paced lanes in one partition take as long as one, and each keeps its pause and its order."""
+    planned = DL.assign_lanes(made_up_outbox(spark, range(4), 25), 4)
+    got = DL.deliver(planned, DL.FakeTransportFactory(), 5, 4, partitions=1).collect()
+    span = (max(r.sent_at for r in got) - min(r.sent_at for r in got)).total_seconds()
+    assert 24 * 0.02 <= span < 2 * 24 * 0.02
+    for lane in range(4):
+        sent = sorted((r for r in got if r.lane == lane), key=lambda r: r.sent_at)
+        assert [(r.nav_id, r.send_seq) for r in sent] == [(n, n + 1) for n in range(25)]
+        assert all((b.sent_at - a.sent_at).total_seconds() >= 0.02 for a, b in zip(sent, sent[1:]))
+
+
+def test_a_lane_with_a_short_pause_does_not_wait_for_a_slow_one():
+    """Rows as they reach the sender: lane 0 pauses for 100 ms, lane 1 for 1 ms. Two rows are held at a time."""
+    from collections import namedtuple
+
+    row = namedtuple("row", "run_id lane send_seq pause_ms not_before")
+    rows = [row(1, lane, n + 1, pause, None) for lane, pause, many in ((0, 100, 3), (1, 1, 200)) for n in range(many)]
+    rows.sort(key=lambda r: ((r.send_seq - 1) * r.pause_ms, r.send_seq, r.lane))
+    clock = DL.VirtualClock(0)
+    sent = [(clock.now(), r.lane, r.send_seq) for r in DL.in_turn(rows, clock, ahead=2)]
+    assert sorted(sent) == sent and len(sent) == len(rows)
+    assert [t for t, lane, _ in sent if lane == 0] == [0, 100_000, 200_000]
+    assert [t for t, lane, _ in sent if lane == 1] == [1000 * n for n in range(200)]
+
+
+def test_a_later_delivery_continues_each_lane(spark):
+    first = DL.deliver(DL.assign_lanes(made_up_outbox(spark, [1, 2], 3), 2), DL.FakeTransportFactory(), 500, 2,
+                       clock="virtual").checkpoint()
+    progress = DL.lane_progress(first)
+    later = DL.deliver(DL.assign_lanes(made_up_outbox(spark, [1, 2, 3], 2, first=3), 2), DL.FakeTransportFactory(), 500, 2,
+                       clock="virtual", so_far=progress).collect()
+    end = {r.lane: (r.sent, r.last_at) for r in progress.collect()}
+    for lane in (0, 1):
+        sent = sorted((r for r in later if r.lane == lane), key=lambda r: r.send_seq)
+        assert [r.send_seq for r in sent] == [end[lane][0] + k + 1 for k in range(len(sent))]
+        assert (sent[0].sent_at - end[lane][1]).total_seconds() >= 1

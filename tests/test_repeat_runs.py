@@ -9,6 +9,7 @@ from clickforge.plans import delivery, outbox, validation
 from clickforge.plans.validation import DOMAIN_RULES
 from clickforge.streaming import jobs as S
 from tests.conftest import sf_dir
+from tests.helpers import assert_same
 
 
 class RecordingTransport:
@@ -93,3 +94,26 @@ def test_domain_patterns_end_with_the_text(spark):
     condition = validation.in_domain(rule)
     rows = spark.createDataFrame([("Title_5",), ("Title_5\n",)], "title string")
     assert [r.title for r in rows.where(condition).collect()] == ["Title_5"]
+
+
+def test_second_runs_find_the_receipts_of_the_first(spark, tmp_path):
+    """With default arguments, on a folder of their own, so that other tests' receipts don't count."""
+    d = str(tmp_path)
+    for table in ("outbox", "delivery_receipts", "delivery_runs"):
+        spark.read.parquet(f"{sf_dir('sf0.1')}/{table}.parquet").write.parquet(f"{d}/{table}.parquet")
+    for job in (delivery.resume_stopped_delivery, delivery.retry_failed_deliveries):
+        assert job(spark, d, clock="virtual").count() > 0
+        assert job(spark, d, clock="virtual").count() == 0
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_finished_deliveries_stay_finished(spark, sf, tmp_path):
+    d, out = sf_dir(sf), str(tmp_path / "receipts")
+    first = delivery.finish_deliveries(spark, d, clock="virtual", receipts_out=out)
+    assert_same(first, delivery.FINISH_DELIVERIES_SQL, d)
+    sent = first.agg({"n_sent_now": "sum"}).first()[0]
+    assert spark.read.parquet(out).count() == sent > 0
+    again = delivery.finish_deliveries(spark, d, clock="virtual", receipts_out=out)
+    assert again.where("n_sent_now != 0").count() == 0
+    assert again.drop("n_sent_now").exceptAll(first.drop("n_sent_now")).count() == 0
+    assert spark.read.parquet(out).count() == sent

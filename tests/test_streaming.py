@@ -72,6 +72,15 @@ def test_deliver_stream_restart_resends_nothing(spark):
     got = stored.select("outbox_id", "run_id", "user_id", "session_no", "nav_id", "eventId", "status",
                         "message", "transport_error")
     assert_same(got, S.DELIVER_STREAM_SQL, d)
+    # each lane's numbers and pauses go on through all batches and restarts
+    runs = {r.run_id: r.delay_ms * max(r.lanes, 1) for r in spark.read.parquet(f"{d}/delivery_runs.parquet").collect()}
+    lanes = {}
+    for r in stored.collect():
+        lanes.setdefault((r.run_id, r.lane), []).append((r.send_seq, r.sent_at))
+    for (run, _), sent in lanes.items():
+        sent.sort()
+        assert [n for n, _ in sent] == list(range(1, len(sent) + 1))
+        assert all((b - a).total_seconds() * 1000 >= runs.get(run, 0) for (_, a), (_, b) in zip(sent, sent[1:]))
 
 
 def test_deliver_stream_matches_batch(spark):
