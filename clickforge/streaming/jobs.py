@@ -30,6 +30,7 @@ from clickforge.session import folder_names, path_exists, work_path
 from clickforge.sources import tables
 from clickforge.sources.tables import KEYS, RUN_KEYS
 from clickforge.sources.users import user_label
+from clickforge.streaming.dedupe import store_new_events
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -129,19 +130,18 @@ FROM d GROUP BY ALL
 # ---------------------------------------------------------------- dedupe
 
 def stream_dedup_nav_events(spark: SparkSession, data_dir: str, out: str | None = None,
-                            checkpoint: str | None = None) -> DataFrame:
+                            checkpoint: str | None = None, keys_per_day: int = 10_000_000,
+                            max_files: int | None = None) -> DataFrame:
     """Store each navigation event of the event stream once, however late it or its copies arrive.
 
-    The keys seen are kept in the state store (on disk with RocksDB), without
-    a watermark: one would also drop late events that were never seen. The
-    file sink commits each micro-batch exactly once.
+    ``keys_per_day`` sizes the filters that tell new events from possible copies; more events
+    than that are still right, but more of them are looked up.
     """
     out, checkpoint = _paths(spark, "nav_events_stream_dedup", out, checkpoint)
-    deduped = read_stream(spark, data_dir, "nav_events").dropDuplicates(RUN_KEYS)
-    q = (deduped.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-         .outputMode("append").trigger(availableNow=True).start())
-    run_until_caught_up(q)
-    return spark.read.parquet(out)
+    stream = read_stream(spark, data_dir, "nav_events", max_files)
+    run_until_caught_up(stream.writeStream.foreachBatch(store_new_events(out, keys_per_day))
+                        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return spark.read.schema(stream.schema).parquet(out).select(*stream.columns)
 
 
 # --------------------------------------------------------------- delivery

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickforge.plans import lifecycle as L
-from clickforge.streaming import jobs as S
+from clickforge.sources.tables import RUN_KEYS
+from clickforge.streaming import dedupe, jobs as S
 from tests.conftest import sf_dir
 from tests.helpers import assert_same, duck
 
@@ -139,3 +140,29 @@ def test_user_source_dispatch(spark):
     assert user_source(spark, 3).count() == 3
     df = spark.createDataFrame([(5,), (5,), (None,)], "k long")
     assert [r.user_name for r in user_source(spark, df, "k").collect()] == ["user5"]
+
+
+@pytest.mark.parametrize("keys_per_day", [10_000_000, 100])
+def test_dedupe_over_many_batches(spark, keys_per_day, monkeypatch):
+    """Every piece comes twice, far apart; small filters are full and must only cost lookups."""
+    monkeypatch.setattr(dedupe, "MERGE_EVERY", 3)
+    d = sf_dir("odd")
+    root, pieces = _split_copy(spark, d, "nav_events", 4)
+    out, ck = f"{root}/out", f"{root}/ck"
+    for idx in (0, 1, 2, 0, 3, 1, 2, 3):
+        _add(pieces, root, "nav_events", idx)
+        got = S.stream_dedup_nav_events(spark, root, out, ck, keys_per_day)
+    want = spark.read.parquet(f"{d}/nav_events.parquet").dropDuplicates(RUN_KEYS)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+    assert spark.read.parquet(out).select("batch").distinct().count() == 4  # the others brought nothing new
+
+
+def test_a_replayed_batch_is_stored_once(spark, tmp_path):
+    rows = spark.read.parquet(f"{sf_dir('sf0.001')}/nav_events.parquet")
+    store = dedupe.store_new_events(str(tmp_path), 1000)
+    half = rows.where("nav_id < 3")
+    store(half, 0)
+    store(rows, 1)
+    store(rows, 1)
+    assert spark.read.parquet(str(tmp_path)).count() == rows.select(*RUN_KEYS).distinct().count()
