@@ -6,8 +6,8 @@ from the end then uses these scores as its heuristic, so it takes complete
 paths off its queue in order of their score and expands nothing in vain.
 
 Pieces never run from a word into the space after it, so the lattice of a
-text is a chain of small lattices. Each is searched once per worker and
-remembered; the n best paths of the text follow from the chunks whose second
+text is a chain of small lattices. Those of a batch of texts are searched side by side and
+remembered; the n best paths of a text follow from the chunks whose second
 path costs least.
 """
 
@@ -33,6 +33,8 @@ from clickforge.llm.fingerprints import text_bytes
 MODEL_FILE = "piece_bpe_32k.model"
 ROWS_AT_ONCE = 256
 REMEMBERED = 400_000
+#: Longer chunks are searched one by one.
+SIDE_BY_SIDE = 32
 NONE = float("-inf")
 
 
@@ -53,9 +55,35 @@ class Vocabulary:
         # what a string costs as a piece; the start of a longer piece is not one yet
         self.steps = {piece[:k]: NONE for piece in self.edges for k in range(1, len(piece) + 1)}
         self.steps |= {piece: score for piece, (_, score) in self.edges.items()}
+        self.longest = max(map(len, self.edges), default=1)
         self.decoded = pa.array(self.bytes_of, pa.binary())
         self.chunks = _chunk_pattern(self.edges)
+        self.trie = _Trie(self)
         self.known: dict[str, tuple[bytes, float, float]] = {}
+        self.others: dict[tuple[str, int], list[tuple[float, bytes]]] = {}
+
+
+class _Trie:
+    """The pieces as a table of steps from node to node, for many chunks at once.
+
+    A step is the number of a node and a character in one integer. Node 0 is the root;
+    the last node stands for strings that start no piece.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        number = {"": 0} | {start: k for k, start in enumerate(vocabulary.steps, 1)}
+        steps = sorted((number[start[:-1]] << 21 | ord(start[-1]), k) for start, k in number.items() if start)
+        self.step = np.array([step for step, _ in steps] + [-1], np.int64)
+        self.to = np.array([k for _, k in steps], np.int64)
+        self.score = np.array([NONE, *vocabulary.steps.values()])
+        self.piece = np.array([-1, *(vocabulary.edges.get(start, (-1,))[0] for start in vocabulary.steps)], np.int32)
+
+    def follow(self, node: np.ndarray, character: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the steps exist, and where those lead."""
+        wanted = node << 21 | character
+        at = np.searchsorted(self.step[:-1], wanted)
+        exists = np.flatnonzero(self.step[at] == wanted)
+        return exists, self.to[at[exists]]
 
 
 def _chunk_pattern(pieces: Iterable[str]) -> re.Pattern:
@@ -101,7 +129,7 @@ def read_vocabulary(model_file: str) -> Vocabulary:
 
 def _into(chunk: str, at: int, vocabulary: Vocabulary) -> Iterator[tuple[int, float, tuple[int, ...]]]:
     """The lattice edges that end at position ``at``: start, score and ids."""
-    for start in range(at - 1, -1, -1):
+    for start in range(at - 1, max(at - vocabulary.longest, 0) - 1, -1):
         edge = vocabulary.edges.get(chunk[start:at])
         if edge is not None:
             yield start, edge[1], (edge[0],)
@@ -157,49 +185,121 @@ def best_path(chunk: str, vocabulary: Vocabulary) -> tuple[bytes, float, float]:
     return _packed(reversed(path)), best[-1], gap
 
 
+def best_paths_side_by_side(chunks: list[str], vocabulary: Vocabulary) -> list[tuple[bytes, float, float]]:
+    """What ``best_path`` finds, for chunks of equal length whose characters are all pieces."""
+    trie, many, size = vocabulary.trie, len(chunks), len(chunks[0])
+    text = np.frombuffer("".join(chunks).encode("utf-32-le"), np.uint32).reshape(many, size).T.astype(np.int64)
+    best, second = np.full((size + 1, many), NONE), np.full((size + 1, many), NONE)
+    best[0] = 0.0
+    came, piece = np.zeros((size + 1, many), np.int32), np.zeros((size + 1, many), np.int32)
+    for i in range(size):
+        row, node = np.arange(many), np.zeros(many, np.int64)
+        for j in range(i + 1, size + 1):
+            exists, node = trie.follow(node, text[j - 1, row])
+            row = row[exists]
+            if not len(row):
+                break
+            score, old = best[i, row] + trie.score[node], best[j, row]
+            better = score > old
+            second[j, row] = np.where(better, old, np.maximum(second[j, row], score))
+            won = row[better]
+            best[j, won], came[j, won], piece[j, won] = score[better], i, trie.piece[node[better]]
+    row, at = np.arange(many), np.full(many, size)
+    gap, n_ids, ids = np.full(many, np.inf), np.zeros(many, np.int64), np.zeros((many, size), np.int32)
+    while len(row):
+        here = at[row]
+        gap[row] = np.minimum(gap[row], best[here, row] - second[here, row])
+        n_ids[row] += 1
+        ids[row, size - n_ids[row]] = piece[here, row]
+        at[row] = came[here, row]
+        row = row[at[row] > 0]
+    return [(path[size - n:].tobytes(), score, less)
+            for path, n, score, less in zip(ids, n_ids.tolist(), best[size].tolist(), gap.tolist())]
+
+
+def learn(chunks: Iterable[str], vocabulary: Vocabulary) -> None:
+    """Search the lattices of new chunks and remember their best paths."""
+    by_size: dict[int, list[str]] = {}
+    for chunk in chunks:
+        if len(chunk) <= SIDE_BY_SIDE and vocabulary.edges.keys() >= set(chunk):
+            by_size.setdefault(len(chunk), []).append(chunk)
+        else:
+            vocabulary.known[chunk] = best_path(chunk, vocabulary)
+    for same in by_size.values():
+        vocabulary.known.update(zip(same, best_paths_side_by_side(same, vocabulary)))
+
+
 def best_paths(chunk: str, vocabulary: Vocabulary, n: int) -> list[tuple[float, tuple[int, ...]]]:
-    """The ``n`` highest-scoring segmentations of ``chunk``, best first (A* from the end)."""
+    """The ``n`` highest-scoring segmentations of ``chunk``, best first (A* from the end).
+
+    The n best paths pass a position at most n times, so it is left at most n times. Of equally good
+    paths, the one begun last is followed first.
+    """
     best = best_scores(chunk, vocabulary)[0]
-    order, found = count(), []
-    queue = [(-best[-1], 0, len(chunk), 0.0, ())]
+    order, found, left = count(), [], [0] * (len(chunk) + 1)
+    queue = [(-best[-1], 0, len(chunk), 0.0, None)]
     while queue and len(found) < n:
         _, _, at, score, path = heapq.heappop(queue)
         if at == 0:
-            found.append((score, tuple(chain.from_iterable(reversed(path)))))
+            ids = []
+            while path:
+                ids += path[0]
+                path = path[1]
+            found.append((score, tuple(ids)))
+            continue
+        left[at] += 1
+        if left[at] > n:
             continue
         for start, cost, ids in _into(chunk, at, vocabulary):
             total = score + cost
-            heapq.heappush(queue, (-(total + best[start]), next(order) + 1, start, total, path + (ids,)))
+            heapq.heappush(queue, (-(total + best[start]), -next(order), start, total, (ids, path)))
+    return found
+
+
+def other_paths(chunk: str, vocabulary: Vocabulary, n: int) -> list[tuple[float, bytes]]:
+    """The ``n - 1`` paths that follow the best one: how much less they score, and their packed ids."""
+    found = vocabulary.others.get((chunk, n))
+    if found is None:
+        top, score, _ = vocabulary.known[chunk]
+        paths = ((score - other, _packed([ids])) for other, ids in best_paths(chunk, vocabulary, n))
+        found = vocabulary.others[chunk, n] = [path for path in paths if path[1] != top][: n - 1]
     return found
 
 
 def encode(text: str | None, vocabulary: Vocabulary, n: int) -> list[tuple[float, np.ndarray]]:
     """The ``n`` best segmentations of a whole text; none for a null or empty text."""
-    if not text:
-        return []
-    chunks = vocabulary.chunks.findall(" " + text)
+    return next(encode_all([text], vocabulary, n))
+
+
+def encode_all(texts: list[str | None], vocabulary: Vocabulary, n: int) -> Iterator[list[tuple[float, np.ndarray]]]:
+    """The ``n`` best segmentations of each text."""
     known = vocabulary.known
     if len(known) > REMEMBERED:
         known.clear()
-    for chunk in set(chunks).difference(known):
-        known[chunk] = best_path(chunk, vocabulary)
-    parts = list(map(known.__getitem__, chunks))
+        vocabulary.others.clear()
+    split = [vocabulary.chunks.findall(" " + text) if text else [] for text in texts]
+    learn(set(chain.from_iterable(split)).difference(known), vocabulary)
+    for chunks in split:
+        yield _joined(chunks, vocabulary, n) if chunks else []
+
+
+def _joined(chunks: list[str], vocabulary: Vocabulary, n: int) -> list[tuple[float, np.ndarray]]:
+    parts = list(map(vocabulary.known.__getitem__, chunks))
     # the k-th best text changes at most the k - 1 chunks with the smallest gaps
     gaps = list(map(itemgetter(2), parts))
     nearest = [gaps.index(min(gaps))] if n == 2 else heapq.nsmallest(
         n - 1, range(len(parts)), key=gaps.__getitem__)
-    changes: list[tuple[float, dict[int, tuple]]] = [(0.0, {})]
+    changes: list[tuple[float, dict[int, bytes]]] = [(0.0, {})]
     for at in nearest:
-        paths = best_paths(chunks[at], vocabulary, n)
+        others = [(0.0, None), *other_paths(chunks[at], vocabulary, n)]
         changes = heapq.nsmallest(n, (
-            (cost + paths[0][0] - score, made | {at: ids} if k else made)
-            for cost, made in changes for k, (score, ids) in enumerate(paths)
+            (cost + less, made | {at: ids} if ids else made) for cost, made in changes for less, ids in others
         ), key=itemgetter(0))
     top, ids, out = sum(map(itemgetter(1), parts)), list(map(itemgetter(0), parts)), []
     for cost, made in changes:
         path = ids.copy() if made else ids
         for at, other in made.items():
-            path[at] = _packed([other])
+            path[at] = other
         out.append((top - cost, np.frombuffer(b"".join(path), np.int32)))
     return out
 
@@ -230,8 +330,7 @@ def segmented(docs: DataFrame, vocabulary: Vocabulary, n: int = 2, text: str = "
                 batch = whole.slice(at, ROWS_AT_ONCE)
                 texts = batch.column(batch.schema.get_field_index(text)).to_pylist()
                 ids, scores, ends, paths, tokens, same = [], [], [0], [0], [], []
-                for body in texts:
-                    found = encode(body, vocabulary, n)
+                for body, found in zip(texts, encode_all(texts, vocabulary, n)):
                     for score, path in found:
                         scores.append(score)
                         ids.append(path)

@@ -281,6 +281,20 @@ def test_n_best_paths_match_all_paths(vocabulary):
         assert [score for score, _ in pieces.encode(text, vocabulary, 4)] == pytest.approx(want)
 
 
+def test_long_unbroken_texts(vocabulary):
+    """Made-up texts without a space: one letter, base64-like, and characters that mostly have no piece."""
+    for text in ("x" * 50_000, "aGVsbG8gd29ybGQ" * 4000, "".join(chr(0x4E00 + i % 3000) for i in range(50_000))):
+        found = pieces.encode(text, vocabulary, 3)
+        assert {pieces.decode(ids, vocabulary) for _, ids in found} == {text}
+        assert len({ids.tobytes() for _, ids in found}) == len(found)
+        assert found == sorted(found, key=lambda path: -path[0])
+
+
+def test_chunks_side_by_side_equal_single_ones(vocabulary):
+    chunks = [" then", " thes", " xqzw", "aaaaa", " Café"]
+    assert pieces.best_paths_side_by_side(chunks, vocabulary) == [pieces.best_path(c, vocabulary) for c in chunks]
+
+
 def test_pieces_round_trip(docs, empty, vocabulary):
     got = pieces.segmented(docs, vocabulary)
     assert got.where("not round_trip").count() == 0 and got.count() == docs.count()
