@@ -225,14 +225,19 @@ def _counted_repeats(blocks: DataFrame, spans: Spans) -> DataFrame:
     """``digest, start, end`` of repeated windows, from blocks ``digest, start, windows`` of neighbours.
 
     The first and last window of a block cover its whole text. Blocks that repeat
-    are settled as one; their windows are counted once for all.
+    are settled as one; their windows are counted once for all. A block that repeats within
+    one text is one row of that text, so a text that repeats itself adds little.
     """
     blocks = blocks.withColumn("block", F.xxhash64(
-        F.element_at("windows", 1), F.element_at("windows", -1), F.size("windows")))
+        F.element_at("windows", 1), F.element_at("windows", -1), F.size("windows"))).groupBy("digest", "block").agg(
+        F.collect_list("start").alias("starts"), F.first("windows").alias("windows"))
     groups = blocks.groupBy("block").agg(
-        F.count("*").alias("n"), F.first(F.struct("digest", "start", "windows")).alias("one"))
+        F.sum(F.size("starts")).alias("n"),
+        F.first(F.struct("digest", F.col("starts")[0].alias("start"), "windows")).alias("one"))
+    width = F.size("windows") - 1 + spans.window
     whole = blocks.join(groups.where("n > 1").select("block"), "block").select(
-        "digest", "start", (F.col("start") + F.size("windows") - 1 + spans.window).alias("end"))
+        "digest", width.alias("width"), F.explode("starts").alias("start")).select(
+        "digest", "start", (F.col("start") + F.col("width")).alias("end"))
     each = groups.select("n", "one.digest", "one.start", F.posexplode("one.windows").alias("k", "window"))
     again = each.groupBy("window").agg(F.sum("n").alias("times")).where("times > 1").select("window")
     start = F.col("start") + F.col("k")
