@@ -154,7 +154,6 @@ def good_documents(
     bad = verdicts.where(~F.col("kept")).select(
         F.col(id_col).alias("bad_id"), F.col("n_words").alias("bad_words"),
         F.col("word_chars").alias("bad_chars")).distinct()
-    words = word_list(F.col(text))
-    return docs.join(bad, F.col(id_col).eqNullSafe(F.col("bad_id"))
-                     & (F.size(words) == F.col("bad_words"))
-                     & (F.length(F.array_join(words, "")) == F.col("bad_chars")), "left_anti")
+    words = word_list(docs[text])
+    return docs.join(bad, docs[id_col].eqNullSafe(bad["bad_id"]) & (F.size(words) == bad["bad_words"])
+                     & (F.length(F.array_join(words, "")) == bad["bad_chars"]), "left_anti")

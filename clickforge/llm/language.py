@@ -36,6 +36,11 @@ _FOLD[65:91] = np.arange(97, 123)
 _FOLD[128:] = np.arange(128, 256)
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text has a letter; signs such as ½ or ² are none, though they count as word characters."""
+    return any(found[0].isalpha() for found in LETTER.finditer(text or ""))
+
+
 @dataclass(frozen=True)
 class Training:
     """``per_language`` bounds the labelled texts used of each language, and
@@ -154,10 +159,11 @@ def predicted(docs: DataFrame, model: tuple[Voters, dict[str, Voters]], text: st
     """Replace ``text`` by ``lang_pred`` and ``score``.
 
     A text that is null or has no letter is ``und`` with score 0, as is every
-    text when nothing was learned. Repeated rows get equal predictions.
+    text when nothing was learned. Repeated rows get equal predictions. An input column
+    named like a result is replaced.
     """
     by_family, by_language = model
-    others = [c for c in docs.columns if c != text]
+    others = [c for c in docs.columns if c not in (text, "lang_pred", "score")]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -165,7 +171,7 @@ def predicted(docs: DataFrame, model: tuple[Voters, dict[str, Voters]], text: st
                 batch = whole.slice(at, ROWS_AT_ONCE)
                 texts = batch.column(batch.num_columns - 1)
                 lang, score = np.full(len(texts), "und", object), np.zeros(len(texts))
-                readable = np.array([bool(t and LETTER.search(t)) for t in texts.to_pylist()], bool)
+                readable = np.array([has_letter(t) for t in texts.to_pylist()], bool)
                 if by_family.labels and readable.any():
                     x = trigram_profiles(texts)
                     families, sure = by_family.vote(x)

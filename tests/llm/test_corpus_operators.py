@@ -231,6 +231,22 @@ def test_language_of_held_out_texts(spark, docs, empty):
         "lang_pred <> 'und'").count() == 0
 
 
+def test_only_letters_make_a_text_readable(spark):
+    assert [language.has_letter(t) for t in ("½ ² ①", "3 é", None, "", "_1")] == [False, True, False, False, False]
+    frame = spark.createDataFrame([(invented(20, i), ["en", "de"][i % 2], 1.0) for i in range(20)],
+                                  "text string, lang string, score double")
+    got = language.predicted(frame, language.fit(frame, "text", "lang"))
+    assert got.columns == ["lang", "lang_pred", "score"] and got.where("score <= 1").count() == 20
+
+
+def test_quality_stage_takes_any_column_names(docs):
+    """Rows that carry columns named like the stage's own."""
+    named = docs.selectExpr("*", "doc_id AS bad_id", "1 AS bad_words", "'x' AS bad_chars")
+    kept = host_quality.good_documents(named)
+    assert kept.columns == named.columns
+    assert kept.select(*docs.columns).exceptAll(host_quality.good_documents(docs)).count() == 0
+
+
 def test_language_with_many_copies_is_learned(spark):
     rows = [(invented(20, i), ["en", "de"][i % 2]) for i in range(20)] + [("viele gleiche Texte", "de")] * 20_000
     frame = spark.createDataFrame(rows, "text string, lang string")
