@@ -112,7 +112,11 @@ def _score(x: Column) -> Column:
 
 
 def classified_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct outbox rows with the reason their body is unreadable (null if readable)."""
+    """Distinct outbox rows with the reason their body is unreadable (null if readable).
+
+    An object with a repeated field name is still an object, whatever the session was set to.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return with_body_reason(_outbox(spark, data_dir, spread=True))
 
 

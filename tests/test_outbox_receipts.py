@@ -121,3 +121,11 @@ def test_repeated_field_names_are_json(spark):
     # made-up bodies
     rows = spark.createDataFrame([('{"a": 1, "a": 2}',), ('{"a": 1} {"a": 2}',)], "body string")
     assert [r.reason for r in with_body_reason(rows).collect()] == ["missing_section", "not_json"]
+
+
+def test_repeated_field_names_are_read_in_any_session(spark, tmp_path):
+    """A made-up body that names ``user`` twice; it lacks the other sections."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    spark.sql("""SELECT 1L AS outbox_id, 1L AS run_id, 1L AS user_id, 1L AS session_no, 0L AS nav_id,
+                        '{"user": "a", "user": "b"}' AS body""").write.parquet(str(tmp_path / "outbox.parquet"))
+    assert O.outbox_rejects(spark, str(tmp_path)).first().reason == "missing_section"
