@@ -222,7 +222,7 @@ def _ends(texts: DataFrame, spans: Spans) -> DataFrame:
 
 
 def _counted_repeats(blocks: DataFrame, spans: Spans) -> DataFrame:
-    """``digest, start, end`` of repeated windows, from blocks ``digest, start, windows`` of neighbours.
+    """``digest, ranges`` of repeated windows (start, end, start, end, ...), from blocks ``digest, start, windows`` of neighbours.
 
     The first and last window of a block cover its whole text. Blocks that repeat
     are settled as one; their windows are counted once for all. A block that repeats within
@@ -236,13 +236,12 @@ def _counted_repeats(blocks: DataFrame, spans: Spans) -> DataFrame:
         F.first(F.struct("digest", F.col("starts")[0].alias("start"), "windows")).alias("one"))
     width = F.size("windows") - 1 + spans.window
     whole = blocks.join(groups.where("n > 1").select("block"), "block").select(
-        "digest", width.alias("width"), F.explode("starts").alias("start")).select(
-        "digest", "start", (F.col("start") + F.col("width")).alias("end"))
+        "digest", F.flatten(F.transform("starts", lambda start: F.array(start, start + width))).alias("ranges"))
     each = groups.select("n", "one.digest", "one.start", F.posexplode("one.windows").alias("k", "window"))
     again = each.groupBy("window").agg(F.sum("n").alias("times")).where("times > 1").select("window")
     start = F.col("start") + F.col("k")
     single = each.where("n = 1").join(again, "window").select(
-        "digest", start.alias("start"), (start + spans.window).alias("end"))
+        "digest", F.array(start, start + spans.window).alias("ranges"))
     return whole.unionByName(single)
 
 
@@ -297,8 +296,8 @@ def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text: str =
     sorted_ = _sorted_repeats(ends.select("digest", F.explode("places")).select("digest", "col.*"), spans)
     blocks = ends.select("digest", F.explode(F.arrays_zip("start", "windows"))).select("digest", "col.*")
     counted = _counted_repeats(blocks, spans)
-    more = sorted_.unionByName(counted).groupBy("digest").agg(
-        F.flatten(F.collect_list(F.array("start", "end"))).alias("more"))
+    more = sorted_.select("digest", F.array("start", "end").alias("ranges")).unionByName(counted).groupBy("digest").agg(
+        F.flatten(F.collect_list("ranges")).alias("more"))
     cut = cut_spans(ends.select("digest", "content", "sure").join(more, "digest", "left").select(
         "digest", "content", F.concat("sure", F.coalesce("more", F.array().cast("array<int>"))).alias("sure"),
         F.array().cast("array<int>").alias("found")).where("size(sure) > 0"), spans)
