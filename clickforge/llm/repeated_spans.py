@@ -12,8 +12,11 @@ by content, of which every window holds at least one.
    node arrive by it, the path does not branch. Such paths are joined into one
    span: it occurs as a whole wherever its first node does.
 4. Windows that are not inside one path, but whose smallest node is repeated, lie
-   at the ends of repeats. They are fingerprinted with their source coordinates and
-   counted, which decides each of them.
+   at the ends of repeats. Each is counted by a 128-bit digest of its words, read at
+   its source coordinates.
+5. The 64-bit fingerprints of the graph only propose spans. All occurrences of a
+   path are verified by a digest of their words at their source coordinates; where
+   they differ, the windows inside are counted like those at the ends.
 """
 
 from __future__ import annotations
@@ -60,6 +63,14 @@ class Words:
         return hashlib.sha256(b" ".join([self.raw[s:e] for s, e in zip(
             self.begin[own][keep].tolist(), self.end[own][keep].tolist())])).hexdigest()
 
+    def contents(self, k: int, start: np.ndarray, end: np.ndarray) -> Iterator[bytes]:
+        """The words ``start:end`` of text ``k``, joined by one space, for each of the ranges."""
+        own = slice(self.offsets[k], self.offsets[k + 1])
+        begin, stop = self.begin[own], self.end[own]
+        joined = b" ".join([self.raw[s:e] for s, e in zip(begin.tolist(), stop.tolist())])
+        at = np.append(0, np.cumsum(stop - begin + 1))
+        return (joined[s : e - 1] for s, e in zip(at[start].tolist(), at[end].tolist()))
+
 
 @dataclass(frozen=True)
 class Spans:
@@ -135,8 +146,37 @@ def open_windows(units: np.ndarray, at: np.ndarray, marks: pa.StructArray,
     return sure, open_, least
 
 
+def source_digests(contents: Iterator[bytes]) -> np.ndarray:
+    """The two halves of a 128-bit digest of each string, one row per string."""
+    whole = b"".join([hashlib.blake2b(content, digest_size=16).digest() for content in contents])
+    return np.frombuffer(whole, np.int64).reshape(-1, 2)
+
+
+def path_spans(read: Words, k: int, sure: np.ndarray, spans: Spans) -> pa.StructArray:
+    """The certain spans of text ``k``, with their path's first node and the digest of what they hold."""
+    units = read.units[read.offsets[k] : read.offsets[k + 1]]
+    start, end = sure[:, 0], sure[:, 1]
+    path = range_hashes(units, start, start + spans.node).view(np.int64)
+    a, b = source_digests(read.contents(k, start, end)).T
+    return pa.StructArray.from_arrays(
+        [pa.array(start, pa.int32()), pa.array(end, pa.int32()), *map(pa.array, (path, a, b))],
+        names=["start", "end", "path", "a", "b"])
+
+
+SURE = "array<struct<start: int, end: int, path: long, a: long, b: long>>"
+WINDOWS = "place array<int>, a array<long>, b array<long>"
+
+
+def _window_lists(read: Words, places: list[np.ndarray], spans: Spans) -> list[pa.ListArray]:
+    """The columns ``WINDOWS``: where the windows of each text start and the digests of their words."""
+    ends = np.cumsum([0, *map(len, places)])
+    digests = np.concatenate([source_digests(read.contents(k, place, place + spans.window))
+                              for k, place in enumerate(places)])
+    return [lists(x, ends) for x in (np.concatenate(places).astype(np.int32), *digests.T)]
+
+
 def _ends(texts: DataFrame, spans: Spans) -> DataFrame:
-    """Split each text's repeats into certain spans and windows that must be counted.
+    """Split each text's repeats into spans of one path and windows that must be counted.
 
     Reads ``digest, content, at, marks``.
     """
@@ -144,23 +184,57 @@ def _ends(texts: DataFrame, spans: Spans) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             read = spans.unit(batch.column(1))
-            units, offsets = read.units, read.offsets
-            columns = ([], [], [])
+            sure_spans, places = [], []
             for k in range(batch.num_rows):
-                words = units[offsets[k] : offsets[k + 1]]
+                units = read.units[read.offsets[k] : read.offsets[k + 1]]
                 at = np.array(batch.column(2)[k].values, np.int64)
-                sure, open_, _ = open_windows(words, at, batch.column(3)[k].values, spans)
-                place = np.flatnonzero(open_)
-                columns[0].append(sure.ravel().astype(np.int32))
-                columns[1].append(place.astype(np.int32))
-                columns[2].append(range_hashes(words, place, place + spans.window).view(np.int64))
+                sure, open_, _ = open_windows(units, at, batch.column(3)[k].values, spans)
+                sure_spans.append(path_spans(read, k, sure, spans))
+                places.append(np.flatnonzero(open_))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1),
-                 *(lists(np.concatenate(c), np.cumsum([0, *map(len, c)])) for c in columns)],
-                names=["digest", "content", "sure", "place", "window"])
+                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, sure_spans)]), pa.int32()),
+                                          pa.concat_arrays(sure_spans)),
+                 *_window_lists(read, places, spans)],
+                names=["digest", "content", "sure", "place", "a", "b"])
 
     return texts.select("digest", "content", "at", "marks").mapInArrow(
-        split, "digest binary, content string, sure array<int>, place array<int>, window array<long>")
+        split, f"digest binary, content string, sure {SURE}, {WINDOWS}")
+
+
+def verified(ends: DataFrame, spans: Spans) -> tuple[DataFrame, DataFrame]:
+    """``ends`` with only those ``sure`` spans that hold the same at every occurrence of their
+    path, as flat ``start, end`` numbers, and ``digest, WINDOWS`` of the windows inside all others.
+
+    Others only exist where fingerprints of different strings are equal.
+    """
+    each = ends.select("digest", F.explode("sure")).select("digest", "col.*")
+    unlike = each.groupBy("path").agg(
+        ((F.min("a") < F.max("a")) | (F.min("b") < F.max("b")) | (F.count("*") < 2)).alias("unlike")).where("unlike")
+    doubts = stored(each.join(unlike, "path").groupBy("digest").agg(
+        F.collect_set("path").alias("paths")), "doubts")
+
+    def inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            places = [np.concatenate([np.arange(s["start"], s["end"] - spans.window + 1) for s in found])
+                      for found in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *_window_lists(spans.unit(batch.column(1)), places, spans)],
+                names=["digest", "place", "a", "b"])
+
+    doubted = ends.join(doubts, "digest").select("digest", "content", F.filter(
+        "sure", lambda s: F.array_contains("paths", s["path"])).alias("sure"))
+    kept = F.filter("sure", lambda s: ~F.coalesce(F.array_contains("paths", s["path"]), F.lit(False)))
+    certain = ends.join(doubts, "digest", "left").withColumn(
+        "sure", F.flatten(F.transform(kept, lambda s: F.array(s["start"], s["end"])))).drop("paths")
+    return certain, doubted.mapInArrow(inside, f"digest binary, {WINDOWS}")
+
+
+def repeated_windows(windows: DataFrame) -> DataFrame:
+    """``digest, found``: where windows start that occur again, from ``digest, WINDOWS``."""
+    each = windows.select("digest", F.explode(F.arrays_zip("place", "a", "b"))).select("digest", "col.*")
+    again = each.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    return each.join(again, ["a", "b"]).groupBy("digest").agg(F.collect_list("place").alias("found"))
 
 
 def cut_spans(texts: DataFrame, spans: Spans) -> DataFrame:
@@ -238,10 +312,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     """
     rows, once, texts = repeated_texts(docs, id_col, text, spans)
     ends = stored(_ends(texts, spans), "ends")
-    windows = ends.select("digest", F.explode(F.arrays_zip("place", "window"))).select("digest", "col.*")
-    again = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
-    found = windows.join(again, "window").groupBy("digest").agg(F.collect_list("place").alias("found"))
-    cut = cut_spans(ends.drop("place", "window").join(found, "digest", "left").where(
+    certain, doubted = verified(ends, spans)
+    found = repeated_windows(ends.select(doubted.columns).unionByName(doubted))
+    cut = cut_spans(certain.select("digest", "content", "sure").join(found, "digest", "left").where(
         "size(sure) > 0 or found is not null"), spans)
     return verdicts(rows, once, cut, id_col, spans)
 

@@ -19,6 +19,7 @@ from clickforge.llm import (
     repeated_spans,
 )
 from clickforge.llm.components import components
+from clickforge.llm.fingerprints import mixed
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string"
@@ -180,6 +181,30 @@ def test_repeated_spans(spark, empty):
     assert repeated_spans.without_repeats(empty).count() == 0
 
 
+class WordLengths(repeated_spans.Words):
+    """A deliberately weak fingerprint: all words of one length look alike."""
+
+    def __init__(self, texts):
+        super().__init__(texts)
+        self.units = mixed((self.end - self.begin).astype("uint64"))
+
+
+def test_equal_fingerprints_do_not_remove_unique_words(spark):
+    turned = str.maketrans("abcdefghij", "bcdefghija")
+    words = invented(400, 8).split(" ")
+    texts = {
+        0: " ".join(words), 1: " ".join(words).translate(turned),
+        2: invented(50, 9) + "  " + "  ".join(words[100:250]) + " " + invented(50, 10),
+        3: " ".join(words[:60]).translate(turned) + " " + " ".join(words[60:200]),
+        4: invented(100, 11).translate(turned), 5: invented(100, 11),
+    }
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = repeated_spans.without_repeats(frame, spans=repeated_spans.Spans(unit=WordLengths))
+    expected = _brute_repeats({i: WORD.findall(t) for i, t in texts.items()}, 35, lambda w: " ".join(w).encode())
+    assert {r.doc_id: (r.n_units, r.n_removed, r.kept_sha256) for r in got.collect()} == expected
+    assert expected[4][1] == expected[5][1] == 0 < expected[1][1] < 400
+
+
 @pytest.mark.parametrize("crowd", [1, 5, 2000])
 def test_repeated_bytes(spark, empty, crowd):
     draw = random.Random(5)
