@@ -8,15 +8,15 @@ windows hold the same anchor at the same place.
 1. Windows that lie inside a repeat on every side are settled by the graph of
    anchors. What is left are the windows at the ends of repeats.
 2. Around each anchor of such windows, the bytes before and after it go to the
-   group of its node (the bytes at the anchor).
+   group of its node (the bytes at the anchor, by a 128-bit digest).
 3. Within a group, the suffixes are put in order by deep-shallow sorting:
    multikey quicksort up to ``SHALLOW`` bytes, blind tries for groups that agree
    for longer. Neighbours that agree for a window's length, counting the bytes
    before the anchor too, are repeats.
 
 A node in more than ``Spans.crowd`` places is not sent to one task. Its windows are
-fingerprinted and counted instead, in blocks of up to ``BLOCK`` neighbours where
-whole blocks repeat. This gives the same verdict and spreads over all tasks.
+counted by a 128-bit digest of their bytes instead, in blocks of up to ``BLOCK``
+neighbours where whole blocks repeat. This gives the same verdict and spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -34,7 +34,8 @@ from pyspark.sql import functions as F
 from clickforge.llm.corpus import documents, stored
 from clickforge.llm.fingerprints import mixed, range_hashes, text_bytes
 from clickforge.llm.repeated_spans import (
-    Spans, cut_spans, lists, open_windows, repeated_texts, small_batches, verdicts,
+    SURE, Spans, cut_spans, lists, open_windows, path_spans, repeated_texts, repeated_windows, source_digests,
+    small_batches, struct_lists, verdicts, verified,
 )
 
 SHALLOW = 12
@@ -52,9 +53,14 @@ class Bytes:
         """SHA-256 of the kept units of text ``k``."""
         return hashlib.sha256(self.data[self.offsets[k] : self.offsets[k + 1]][keep].tobytes()).hexdigest()
 
+    def contents(self, k: int, start: np.ndarray, end: np.ndarray) -> Iterator[bytes]:
+        """The bytes ``start:end`` of text ``k`` for each of the ranges."""
+        raw = self.data[self.offsets[k] : self.offsets[k + 1]].tobytes()
+        return (raw[s:e] for s, e in zip(start.tolist(), end.tolist()))
+
 
 BYTES = Spans(400, 32, Bytes)
-_PLACE = pa.struct([("node", pa.int64()), ("at", pa.int32()), ("before", pa.binary()), ("after", pa.binary())])
+_PLACE = pa.struct([("node", pa.binary()), ("at", pa.int32()), ("before", pa.binary()), ("after", pa.binary())])
 
 
 def common_prefix(a: bytes, b: bytes) -> int:
@@ -174,7 +180,7 @@ def _ends(texts: DataFrame, spans: Spans) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             read = spans.unit(batch.column(1))
-            sure_spans, starts, sizes, hashes, places, ends = [], [], [], [], [], [0]
+            sure_spans, starts, sizes, digests, places, ends = [], [], [], [], [], [0]
             for k in range(batch.num_rows):
                 own = slice(read.offsets[k], read.offsets[k + 1])
                 units, raw = read.units[own], read.data[own].tobytes()
@@ -190,35 +196,37 @@ def _ends(texts: DataFrame, spans: Spans) -> DataFrame:
                     anchor[wrong] += 1
                 crowded = np.zeros(len(at), bool)
                 crowded[np.array(marks.field(0), np.int64)] = np.array(marks.field(3).to_pylist(), bool)
-                sure_spans.append(sure.ravel().astype(np.int32))
+                sure_spans.append(path_spans(read, k, sure, spans))
                 # equal windows stand at equal distances from their anchor, so equal texts form equal blocks
                 single, near = start[crowded[anchor]], at[anchor[crowded[anchor]]]
                 new = np.diff(single, prepend=-2) != 1
                 new |= (np.diff(near, prepend=-1) != 0) | (np.diff((single - near) // BLOCK, prepend=1) != 0)
                 starts.append(single[new].astype(np.int32))
                 sizes.append(np.diff(np.flatnonzero(np.r_[new, True])))
-                hashes.append(range_hashes(units, single, single + spans.window).view(np.int64))
+                digests += source_digests(read.contents(k, single, single + spans.window))
                 used, first = np.unique(anchor, return_index=True)
                 last = np.r_[first[1:], len(anchor)] - 1
-                for a, s, e in zip(used.tolist(), start[first].tolist(), start[last].tolist()):
-                    if not crowded[a]:
-                        p = int(at[a])
-                        places.append({"node": int(node[a].view(np.int64)), "at": p, "before": raw[s:p][::-1],
-                                       "after": raw[p + spans.node : e + spans.window]})
+                few = ~crowded[used]
+                near = at[used[few]]
+                nodes = source_digests(read.contents(k, near, near + spans.node))
+                for key, p, s, e in zip(nodes, near.tolist(), start[first][few].tolist(), start[last][few].tolist()):
+                    places.append({"node": key, "at": p, "before": raw[s:p][::-1],
+                                   "after": raw[p + spans.node : e + spans.window]})
                 ends.append(len(places))
             blocks = np.cumsum([0, *map(len, starts)])
-            windows = lists(np.concatenate(hashes), np.cumsum(np.r_[0, np.concatenate(sizes)]))
+            windows = pa.ListArray.from_arrays(
+                pa.array(np.cumsum(np.r_[0, np.concatenate(sizes)]), pa.int32()), pa.array(digests, pa.binary()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1),
-                 lists(np.concatenate(sure_spans), np.cumsum([0, *map(len, sure_spans)])),
+                 struct_lists(sure_spans),
                  lists(np.concatenate(starts), blocks),
                  pa.ListArray.from_arrays(pa.array(blocks, pa.int32()), windows),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(places, _PLACE))],
                 names=["digest", "content", "sure", "start", "windows", "places"])
 
     return texts.select("digest", "content", "at", "marks").mapInArrow(
-        split, "digest binary, content string, sure array<int>, start array<int>, windows array<array<long>>,"
-               " places array<struct<node: long, at: int, before: binary, after: binary>>")
+        split, f"digest binary, content string, sure {SURE}, start array<int>, windows array<array<binary>>,"
+               " places array<struct<node: binary, at: int, before: binary, after: binary>>")
 
 
 def _counted_repeats(blocks: DataFrame, spans: Spans) -> DataFrame:
@@ -228,8 +236,9 @@ def _counted_repeats(blocks: DataFrame, spans: Spans) -> DataFrame:
     are settled as one; their windows are counted once for all. A block that repeats within
     one text is one row of that text, so a text that repeats itself adds little.
     """
-    blocks = blocks.withColumn("block", F.xxhash64(
-        F.element_at("windows", 1), F.element_at("windows", -1), F.size("windows"))).groupBy("digest", "block").agg(
+    blocks = blocks.withColumn("block", F.unhex(F.md5(F.concat(
+        F.element_at("windows", 1), F.element_at("windows", -1), F.encode(F.size("windows").cast("string"), "UTF-8")))
+    )).groupBy("digest", "block").agg(
         F.collect_list("start").alias("starts"), F.first("windows").alias("windows"))
     groups = blocks.groupBy("block").agg(
         F.sum(F.size("starts")).alias("n"),
@@ -296,9 +305,13 @@ def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text: str =
     sorted_ = _sorted_repeats(ends.select("digest", F.explode("places")).select("digest", "col.*"), spans)
     blocks = ends.select("digest", F.explode(F.arrays_zip("start", "windows"))).select("digest", "col.*")
     counted = _counted_repeats(blocks, spans)
-    more = sorted_.select("digest", F.array("start", "end").alias("ranges")).unionByName(counted).groupBy("digest").agg(
+    certain, doubted = verified(ends, spans)
+    inside = repeated_windows(doubted).select("digest", F.flatten(F.transform(
+        "found", lambda at: F.array(at, at + spans.window))).alias("ranges"))
+    more = sorted_.select("digest", F.array("start", "end").alias("ranges")).unionByName(
+        counted).unionByName(inside).groupBy("digest").agg(
         F.flatten(F.collect_list("ranges")).alias("more"))
-    cut = cut_spans(ends.select("digest", "content", "sure").join(more, "digest", "left").select(
+    cut = cut_spans(certain.select("digest", "content", "sure").join(more, "digest", "left").select(
         "digest", "content", F.concat("sure", F.coalesce("more", F.array().cast("array<int>"))).alias("sure"),
         F.array().cast("array<int>").alias("found")).where("size(sure) > 0"), spans)
     return verdicts(rows, once, cut, id_col, spans)

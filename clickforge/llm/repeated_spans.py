@@ -146,10 +146,18 @@ def open_windows(units: np.ndarray, at: np.ndarray, marks: pa.StructArray,
     return sure, open_, least
 
 
-def source_digests(contents: Iterator[bytes]) -> np.ndarray:
-    """The two halves of a 128-bit digest of each string, one row per string."""
-    whole = b"".join([hashlib.blake2b(content, digest_size=16).digest() for content in contents])
-    return np.frombuffer(whole, np.int64).reshape(-1, 2)
+def source_digests(contents: Iterator[bytes]) -> list[bytes]:
+    """A 128-bit digest of each string."""
+    return [hashlib.blake2b(content, digest_size=16).digest() for content in contents]
+
+
+def halves(digests: list[bytes]) -> np.ndarray:
+    """Two rows of numbers, the first and the last 64 bits of each digest."""
+    return np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+
+
+def struct_lists(parts: list[pa.StructArray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), pa.concat_arrays(parts))
 
 
 def path_spans(read: Words, k: int, sure: np.ndarray, spans: Spans) -> pa.StructArray:
@@ -157,7 +165,7 @@ def path_spans(read: Words, k: int, sure: np.ndarray, spans: Spans) -> pa.Struct
     units = read.units[read.offsets[k] : read.offsets[k + 1]]
     start, end = sure[:, 0], sure[:, 1]
     path = range_hashes(units, start, start + spans.node).view(np.int64)
-    a, b = source_digests(read.contents(k, start, end)).T
+    a, b = halves(source_digests(read.contents(k, start, end)))
     return pa.StructArray.from_arrays(
         [pa.array(start, pa.int32()), pa.array(end, pa.int32()), *map(pa.array, (path, a, b))],
         names=["start", "end", "path", "a", "b"])
@@ -170,9 +178,9 @@ WINDOWS = "place array<int>, a array<long>, b array<long>"
 def _window_lists(read: Words, places: list[np.ndarray], spans: Spans) -> list[pa.ListArray]:
     """The columns ``WINDOWS``: where the windows of each text start and the digests of their words."""
     ends = np.cumsum([0, *map(len, places)])
-    digests = np.concatenate([source_digests(read.contents(k, place, place + spans.window))
-                              for k, place in enumerate(places)])
-    return [lists(x, ends) for x in (np.concatenate(places).astype(np.int32), *digests.T)]
+    digests = halves([digest for k, place in enumerate(places)
+                      for digest in source_digests(read.contents(k, place, place + spans.window))])
+    return [lists(x, ends) for x in (np.concatenate(places).astype(np.int32), *digests)]
 
 
 def _ends(texts: DataFrame, spans: Spans) -> DataFrame:
@@ -193,8 +201,7 @@ def _ends(texts: DataFrame, spans: Spans) -> DataFrame:
                 places.append(np.flatnonzero(open_))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1),
-                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, sure_spans)]), pa.int32()),
-                                          pa.concat_arrays(sure_spans)),
+                 struct_lists(sure_spans),
                  *_window_lists(read, places, spans)],
                 names=["digest", "content", "sure", "place", "a", "b"])
 

@@ -220,6 +220,27 @@ def test_repeated_bytes(spark, empty, crowd):
     assert repeated_bytes.without_repeated_bytes(empty).count() == 0
 
 
+class LetterKinds(repeated_bytes.Bytes):
+    """A deliberately weak fingerprint: all letters look alike."""
+
+    def __init__(self, texts):
+        super().__init__(texts)
+        self.units = mixed((self.data == 32).astype("uint64"))
+
+
+@pytest.mark.parametrize("crowd", [2000, 1])
+def test_equal_fingerprints_do_not_remove_unique_bytes(spark, crowd):
+    turned = str.maketrans("abcdefghij", "bcdefghija")
+    text = invented(150, 8)
+    texts = {0: text, 1: text.translate(turned), 2: invented(20, 9) + text[200:450] + invented(20, 10),
+             3: invented(90, 11), 4: invented(90, 11).translate(turned)}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = repeated_bytes.without_repeated_bytes(frame, spans=repeated_bytes.Spans(100, 16, LetterKinds, crowd))
+    expected = _brute_repeats({i: t.encode() for i, t in texts.items()}, 100, bytes)
+    assert {r.doc_id: (r.n_units, r.n_removed, r.kept_sha256) for r in got.collect()} == expected
+    assert expected[1][1] == expected[3][1] == 0 < expected[0][1]
+
+
 def test_deep_shallow_sorts_and_measures_shared_prefixes():
     draw = random.Random(6)
     for _ in range(300):
