@@ -34,8 +34,8 @@ from pyspark.sql import functions as F
 from clickforge.llm.corpus import documents, stored
 from clickforge.llm.fingerprints import mixed, range_hashes, text_bytes
 from clickforge.llm.repeated_spans import (
-    SURE, Spans, cut_spans, lists, open_windows, path_spans, repeated_texts, repeated_windows, source_digests,
-    small_batches, struct_lists, verdicts, verified,
+    SURE, Spans, cut_spans, lists, node_marks, open_windows, path_spans, repeated_texts, repeated_windows,
+    small_batches, source_digests, struct_lists, verdicts, verified,
 )
 
 SHALLOW = 12
@@ -185,17 +185,16 @@ def _ends(texts: DataFrame, spans: Spans) -> DataFrame:
                 own = slice(read.offsets[k], read.offsets[k + 1])
                 units, raw = read.units[own], read.data[own].tobytes()
                 at = np.array(batch.column(2)[k].values, np.int64)
-                marks = batch.column(3)[k].values
-                sure, open_, least = open_windows(units, at, marks, spans)
-                start = np.flatnonzero(open_)
                 node = range_hashes(units, at, at + spans.node)
+                state = node_marks(node, batch.column(3)[k].values)
+                sure, open_, least = open_windows(units, at, node, state, spans)
+                start = np.flatnonzero(open_)
                 # the first anchor of each open window that holds its smallest node
                 anchor = np.searchsorted(at, start)
                 wrong = np.arange(len(start))
                 while len(wrong := wrong[node[anchor[wrong]] | np.uint64(1) != least[start[wrong]]]):
                     anchor[wrong] += 1
-                crowded = np.zeros(len(at), bool)
-                crowded[np.array(marks.field(0), np.int64)] = np.array(marks.field(3).to_pylist(), bool)
+                crowded = state[3]
                 sure_spans.append(path_spans(read, k, sure, spans))
                 # equal windows stand at equal distances from their anchor, so equal texts form equal blocks
                 single, near = start[crowded[anchor]], at[anchor[crowded[anchor]]]

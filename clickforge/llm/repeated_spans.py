@@ -118,21 +118,28 @@ def _graph(texts: DataFrame, spans: Spans) -> DataFrame:
                                    " node array<long>, before array<long>, after array<long>")
 
 
-def open_windows(units: np.ndarray, at: np.ndarray, marks: pa.StructArray,
+def node_marks(node: np.ndarray, marks: pa.StructArray) -> np.ndarray:
+    """For each anchor of a text: is its node repeated, enters by one edge, leaves by one edge, crowded.
+
+    ``marks`` has one ``(node, enters, leaves, crowded)`` per repeated node of the text.
+    """
+    known = np.array(marks.field(0), np.int64).view(np.uint64)
+    order = np.argsort(known)
+    at = order[np.minimum(np.searchsorted(known, node, sorter=order), len(known) - 1)]
+    flags = np.array([marks.field(k).to_pylist() for k in (1, 2, 3)], bool)[:, at]
+    repeated = known[at] == node
+    return np.concatenate([repeated[None], flags & repeated])
+
+
+def open_windows(units: np.ndarray, at: np.ndarray, node: np.ndarray, state: np.ndarray,
                  spans: Spans) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Certain spans of one text, which windows are still open, and each window's smallest node.
 
-    A mark is ``(number of the anchor, enters by one edge, leaves by one edge,
-    crowded)`` of each repeated node.
+    ``node`` and ``state`` hold the node of each anchor and its ``node_marks``.
     """
-    number = np.array(marks.field(0), np.int64)
-    state = np.zeros((3, len(at)), bool)
-    state[0, number] = True
-    state[1, number] = np.array(marks.field(1).to_pylist(), bool)
-    state[2, number] = np.array(marks.field(2).to_pylist(), bool)
     # only a window whose smallest node is repeated can be repeated
     value = np.full((2, len(units) - spans.node + 1), -1, np.int64).view(np.uint64)
-    value[0, at] = range_hashes(units, at, at + spans.node) | np.uint64(1)
+    value[0, at] = node | np.uint64(1)
     value[1, at[state[0]]] = value[0, at[state[0]]]
     least, repeated = (slide(v, spans.window - spans.node + 1, np.minimum) for v in value)
     open_ = least == repeated
@@ -196,7 +203,8 @@ def _ends(texts: DataFrame, spans: Spans) -> DataFrame:
             for k in range(batch.num_rows):
                 units = read.units[read.offsets[k] : read.offsets[k + 1]]
                 at = np.array(batch.column(2)[k].values, np.int64)
-                sure, open_, _ = open_windows(units, at, batch.column(3)[k].values, spans)
+                node = range_hashes(units, at, at + spans.node)
+                sure, open_, _ = open_windows(units, at, node, node_marks(node, batch.column(3)[k].values), spans)
                 sure_spans.append(path_spans(read, k, sure, spans))
                 places.append(np.flatnonzero(open_))
             yield pa.RecordBatch.from_arrays(
@@ -282,15 +290,15 @@ def repeated_texts(docs: DataFrame, id_col: str, text: str,
     once = stored(graph.groupBy("digest").agg(
         F.count("*").alias("copies"), F.first(F.struct(*graph.columns[1:])).alias("g")
     ).select("digest", "copies", "g.*"), "graph")
-    occurrences = once.select("digest", F.posexplode(F.arrays_zip("node", "before", "after"))).select(
-        "digest", F.col("pos").alias("number"), "col.*")
+    occurrences = once.select("digest", F.explode(F.arrays_zip("node", "before", "after"))).select("col.*")
     nodes = occurrences.groupBy("node").agg(
         F.count("*").alias("n"),
         (F.min("before") == F.max("before")).alias("enters"),
         (F.min("after") == F.max("after")).alias("leaves"),
         (F.count("*") > spans.crowd).alias("crowded")).where("n > 1")
-    marks = occurrences.select("digest", "number", "node").join(nodes, "node").groupBy("digest").agg(
-        F.collect_list(F.struct("number", "enters", "leaves", "crowded")).alias("marks"))
+    # one row per text and node, so that a text that repeats itself adds little to a common node
+    marks = once.select("digest", F.explode(F.array_distinct("node")).alias("node")).join(nodes, "node").groupBy(
+        "digest").agg(F.collect_list(F.struct("node", "enters", "leaves", "crowded")).alias("marks"))
     shared = once.select("digest", "at").join(marks, "digest")
     return rows, once, rows.groupBy("digest").agg(F.first("content").alias("content")).join(shared, "digest")
 
