@@ -214,6 +214,20 @@ def test_lanes_of_one_partition_are_sent_side_by_side(spark):
         assert all((b.sent_at - a.sent_at).total_seconds() >= 0.02 for a, b in zip(sent, sent[1:]))
 
 
+def test_all_pausing_lanes_wait_at_the_same_time(spark):
+    """With more partitions than tasks that run at once, lanes that pause are in those that start first."""
+    tasks, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 8 * tasks)
+    try:
+        planned = DL.assign_lanes(made_up_outbox(spark, range(8 * tasks), 1), 8 * tasks)
+        paced, free = [DL.deliver(planned, DL.FakeTransportFactory(), delay, 1).select(
+            F.spark_partition_id().alias("p")).collect() for delay in (1, 0)]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(paced) == len(free) == 8 * tasks
+    assert {r.p for r in paced} == set(range(tasks)) and len({r.p for r in free}) == 8 * tasks
+
+
 def test_a_lane_with_a_short_pause_does_not_wait_for_a_slow_one():
     """Rows as they reach the sender: lane 0 pauses for 100 ms, lane 1 for 1 ms. Two rows are held at a time."""
     from collections import namedtuple
