@@ -8,21 +8,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickforge.sources import tables
-from clickforge.sources.tables import distinct_events
+from clickforge.sources.tables import KEYS, RUN_KEYS
 
 FIELDS = ("previous_screen", "current_screen", "nav_type", "manufacturer", "system_name", "event_type", "gh_sub_type",
           "content_type", "category", "format", "language")
+#: Events of one run that are counted by one task.
+PART = 100_000
 
 
 def field_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cramér's V of every pair of fields in each run: 0 for independent fields, 1 if one determines the other.
 
-    Each task counts its own combinations of values first, so what is shuffled
-    depends on the fields' domains and not on the number of events. Combinations that never occur add
+    The events of a run are counted together, in parts of about ``PART`` events, so what a task holds and
+    what is shuffled depend on the fields' domains and not on the number of events. Combinations that never occur add
     their expected count to chi-square, which the sum over the others already holds. Null if a
     field has a single value.
     """
-    events = distinct_events(tables.read(spark, data_dir, "nav_events"), list(FIELDS))
+    nav = tables.read(spark, data_dir, "nav_events")
+    parts = nav.groupBy(F.col("run_id").alias("_run")).agg(F.ceil(F.count("*") / PART).alias("_parts"))
+    part = F.pmod(F.xxhash64(*KEYS), F.coalesce("_parts", F.lit(1))).alias("_part")
+    events = nav.join(parts, F.col("run_id") == F.col("_run"), "left").select(*RUN_KEYS, part, *FIELDS).repartition(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), "run_id", "_part").dropDuplicates([*RUN_KEYS, "_part"])
     pairs = F.array(*[F.struct(F.lit(a).alias("field_a"), F.lit(b).alias("field_b"), F.col(a).alias("a"), F.col(b).alias("b"))
                       for a, b in combinations(FIELDS, 2)])
     pair = ["run_id", "field_a", "field_b"]

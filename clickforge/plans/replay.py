@@ -19,8 +19,8 @@ TIMES = ("app_installed_time", "last_update_time", "start_time", "stop_time")
 
 
 def moved_events(spark: SparkSession, data_dir: str, base_time: int) -> DataFrame:
-    """Each stored event of a known run, with its times moved from the run's clock to ``base_time``."""
-    events = tables.read(spark, data_dir, "nav_events").select(*RUN_KEYS, *FLAT_COLUMNS).dropDuplicates(RUN_KEYS)
+    """The stored events of known runs, copies included, with its times moved from the run's clock to ``base_time``."""
+    events = tables.read(spark, data_dir, "nav_events").select(*RUN_KEYS, *FLAT_COLUMNS)
     runs = tables.read(spark, data_dir, "delivery_runs").select("run_id", (F.lit(base_time) - F.col("base_time")).alias("by"))
     return events.join(runs, "run_id").withColumns({c: F.col(c) + F.col("by") for c in TIMES}).drop("by")
 
@@ -30,18 +30,16 @@ def replay_nav_events(spark: SparkSession, data_dir: str, base_time: int = DEFAU
                       headers: DL.Headers = DL.Headers()) -> DataFrame:
     """Send every stored event once with the lanes and the pause of ``preset``, and return body and receipt.
 
-    Only the four times change; odd values and nulls are sent as they are stored. The encoded events and the
-    receipts are each stored once, so reading the result sends nothing.
+    Only the four times change; odd values and nulls are sent as they are stored. The receipts are stored
+    once, each with the body that was sent, so reading the result sends nothing.
     """
     setting = tables.read(spark, data_dir, "run_presets").where(F.col("preset") == preset).first()
     encoded = encode_events(nest_events(moved_events(spark, data_dir, base_time), RUN_KEYS), RUN_KEYS)
-    bodies = stored(encoded, "replayed-events")
-    planned = DL.assign_lanes(bodies.withColumnRenamed("eventId", "event_id").withColumn(
+    planned = DL.assign_lanes(encoded.withColumnRenamed("eventId", "event_id").withColumn(
         "outbox_id", F.lit(None).cast("long")), setting.lanes)
-    receipts = stored(DL.deliver(planned, transport, setting.pause_ms, setting.lanes, headers=headers, clock=clock),
-                      "replay-receipts")
-    return receipts.join(bodies.drop("eventId"), RUN_KEYS).select(
-        *RUN_KEYS, "eventId", "body", "status", "message", "transport_error")
+    receipts = stored(DL.deliver(planned, transport, setting.pause_ms, setting.lanes, headers=headers, clock=clock,
+                                 with_body=True, distinct=True), "replay-receipts", compression="zstd")
+    return receipts.select(*RUN_KEYS, "eventId", "body", "status", "message", "transport_error")
 
 
 REPLAY_NAV_EVENTS_SQL = f"""

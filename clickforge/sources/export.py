@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from clickforge.operators.envelope import EVENT_SCHEMA, SECTIONS
 
 
-def export_events(events: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write the envelope columns of ``events`` as JSON Lines under ``path``."""
-    events.select(*SECTIONS).write.mode(mode).option("ignoreNullFields", "false").json(path)
+def export_events(events: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none") -> None:
+    """Write the envelope columns of ``events`` as JSON Lines under ``path``, with ``gzip`` in a fraction of the space."""
+    events.select(*SECTIONS).write.mode(mode).option("ignoreNullFields", "false").json(path, compression=compression)
 
 
 def read_exported(spark: SparkSession, path: str) -> DataFrame:

@@ -33,17 +33,20 @@ from clickforge.sources.users import user_label
 from clickforge.streaming.dedupe import store_new_events
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None,
+                max_bytes: str | None = None) -> DataFrame:
     """The table ``name`` of ``data_dir`` as a file stream, with its stored schema.
 
     The schema is taken once from the table's own footer, never inferred
-    from the stream.
+    from the stream. A micro-batch takes at most ``max_files`` files, or about ``max_bytes`` of them.
     """
     path = tables.path_of(data_dir, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    elif max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     if _is_dir(spark, path):
         return reader.parquet(path)
     # a table stored as one file: stream the folder, keeping only that file
@@ -131,14 +134,15 @@ FROM d GROUP BY ALL
 
 def stream_dedup_nav_events(spark: SparkSession, data_dir: str, out: str | None = None,
                             checkpoint: str | None = None, keys_per_day: int = 10_000_000,
-                            max_files: int | None = None) -> DataFrame:
+                            max_files: int | None = None, max_bytes: str = "512m") -> DataFrame:
     """Store each navigation event of the event stream once, however late it or its copies arrive.
 
     ``keys_per_day`` sizes the filters that tell new events from possible copies; more events
-    than that are still right, but more of them are looked up.
+    than that are still right, but more of them are looked up. Batches of about ``max_bytes`` (or
+    ``max_files`` files) keep the memory of a task the same however much has arrived.
     """
     out, checkpoint = _paths(spark, "nav_events_stream_dedup", out, checkpoint)
-    stream = read_stream(spark, data_dir, "nav_events", max_files)
+    stream = read_stream(spark, data_dir, "nav_events", max_files, max_bytes)
     run_until_caught_up(stream.writeStream.foreachBatch(store_new_events(out, keys_per_day))
                         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return spark.read.schema(stream.schema).parquet(out).select(*stream.columns)
