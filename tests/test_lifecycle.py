@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickforge.plans import generation as G
 from clickforge.plans import lifecycle as L
-from clickforge.session import work_path
+from clickforge.session import stored, work_path
 from tests.conftest import sf_dir
 from tests.helpers import assert_same, duck
 
@@ -55,6 +55,15 @@ def test_determinism(spark):
     assert_same(L.determinism_check(spark, d), L.DETERMINISM_CHECK_SQL, d)
 
 
+def test_determinism_generates_the_single_partition_once(spark, monkeypatch):
+    """Its prints are written by one task, and both comparisons read them from there."""
+    written = []
+    monkeypatch.setattr(L, "stored", lambda df, name: written.append(stored(df, name)) or written[-1])
+    got = L.determinism_check(spark, sf_dir("sf0.001")).collect()
+    assert len(written) == 1 and len(written[0].inputFiles()) == 1
+    assert {r.n_left for r in got} == {written[0].count()}
+
+
 def test_incremental_generation(spark):
     d = sf_dir("sf0.01")
     target = work_path(spark, "incr-test")
