@@ -28,6 +28,14 @@ def test_export_roundtrip(spark, sf):
     assert_same(L.export_roundtrip_check(spark, d), L.EXPORT_ROUNDTRIP_CHECK_SQL, d)
 
 
+def test_roundtrip_export_is_compressed(spark, tmp_path):
+    d = sf_dir("sf0.001")
+    row = L.export_roundtrip_check(spark, d, str(tmp_path / "export")).first()
+    files = [f for f in (tmp_path / "export").iterdir() if f.name.startswith("part-")]
+    assert files and all(f.name.endswith(".json.gz") for f in files)
+    assert row.n_written == row.n_read == spark.read.parquet(f"{d}/nav_events.parquet").count() and row.n_mismatched == 0
+
+
 def test_multiset_difference_sees_changes(spark):
     d = sf_dir("sf0.001")
     nested = G.nested_nav_events(spark, d)
