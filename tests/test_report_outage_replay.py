@@ -5,6 +5,7 @@ import json
 import pytest
 
 from clickforge.plans import outages, receipts, replay, report_pages
+from clickforge.session import stored
 from tests.conftest import sf_dir
 from tests.helpers import assert_same
 
@@ -49,3 +50,10 @@ def test_collector_outages(spark, sf):
 def test_replayed_events(spark, sf):
     d = sf_dir(sf)
     assert_same(replay.replay_nav_events(spark, d), replay.REPLAY_NAV_EVENTS_SQL, d, json_cols=("body",))
+
+
+def test_replay_stores_each_body_once(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(replay, "stored", lambda df, *a, **k: written.append(df.columns) or stored(df, *a, **k))
+    assert replay.replay_nav_events(spark, sf_dir("sf0.001")).where("body IS NULL").count() == 0
+    assert sum("body" in columns for columns in written) == len(written) == 1
