@@ -22,3 +22,9 @@ def test_known_dependence(spark, tmp_path):
     got = {(r.field_a, r.field_b): r.cramers_v for r in dependence.field_dependence(spark, str(tmp_path)).collect()}
     assert len(got) == 55 and got["category", "format"] == 1 and got["format", "language"] == 0
     assert got["nav_type", "format"] is None
+
+
+def test_parts_of_a_run_add_up(spark, monkeypatch):
+    """Counted in parts of a few events, copies included, the result is the same."""
+    monkeypatch.setattr(dependence, "PART", 7)
+    assert_same(dependence.field_dependence(spark, sf_dir("odd")), dependence.FIELD_DEPENDENCE_SQL, sf_dir("odd"))
