@@ -34,7 +34,7 @@ from clickforge.streaming.dedupe import store_new_events
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None,
-                max_bytes: str | None = None) -> DataFrame:
+                max_bytes: int | None = None) -> DataFrame:
     """The table ``name`` of ``data_dir`` as a file stream, with its stored schema.
 
     The schema is taken once from the table's own footer, never inferred
@@ -134,7 +134,7 @@ FROM d GROUP BY ALL
 
 def stream_dedup_nav_events(spark: SparkSession, data_dir: str, out: str | None = None,
                             checkpoint: str | None = None, keys_per_day: int = 10_000_000,
-                            max_files: int | None = None, max_bytes: str = "512m") -> DataFrame:
+                            max_files: int | None = None, max_bytes: int = 512 * 2**20) -> DataFrame:
     """Store each navigation event of the event stream once, however late it or its copies arrive.
 
     ``keys_per_day`` sizes the filters that tell new events from possible copies; more events

@@ -158,6 +158,17 @@ def test_dedupe_over_many_batches(spark, keys_per_day, monkeypatch):
     assert spark.read.parquet(out).select("batch").distinct().count() == 4  # the others brought nothing new
 
 
+def test_dedupe_takes_the_stream_in_batches_of_limited_size(spark):
+    d = sf_dir("odd")
+    root, pieces = _split_copy(spark, d, "nav_events", 3)
+    for idx in range(3):
+        _add(pieces, root, "nav_events", idx)
+    got = S.stream_dedup_nav_events(spark, root, f"{root}/out", f"{root}/ck", max_bytes=1)
+    want = spark.read.parquet(f"{d}/nav_events.parquet").dropDuplicates(RUN_KEYS)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    assert spark.read.parquet(f"{root}/out").select("batch").distinct().count() == 3
+
+
 def test_a_replayed_batch_is_stored_once(spark, tmp_path):
     rows = spark.read.parquet(f"{sf_dir('sf0.001')}/nav_events.parquet")
     store = dedupe.store_new_events(str(tmp_path), 1000)
